@@ -19,6 +19,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(spark: SparkSession, folder: str, name: str) -> str:
+    """A path the file stream source accepts for a table.
+
+    The stream source watches directories; a table stored as one Parquet file
+    is addressed by a glob that matches exactly that file.
+    """
+    path = table_path(folder, name)
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+        return path
+    return path[:-1] + "[" + path[-1] + "]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of an environment folder."""
     return spark.read.parquet(table_path(folder, name))
