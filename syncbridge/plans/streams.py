@@ -12,10 +12,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from syncbridge.plans.common import union_all
 from syncbridge.session import checkpoint_root
 from syncbridge.sources.tables import read_table, stream_path
-from syncbridge.spec import MIRROR_BATCHES_TABLE, MIRROR_RECORDS_TABLE
-from syncbridge.streaming import feed_monitor, mirror_stream as mirror_streaming
+from syncbridge.spec import (BUFFERS, FAILURE_BATCHES_TABLE, LOAD_BATCHES_TABLE, MIRROR_BATCHES_TABLE,
+                             MIRROR_RECORDS_TABLE)
+from syncbridge.streaming import buffer_streams, feed_monitor
+from syncbridge.streaming import mirror_stream as mirror_streaming
 
 
 def fresh_state_root(spark: SparkSession, job: str) -> str:
@@ -47,3 +52,34 @@ def feed_hourly_volume(spark: SparkSession, folder: str, state_root: str | None
     _await(feed_monitor.start_hourly_volume(spark, stream_path(spark, folder, MIRROR_BATCHES_TABLE), feed_schema,
                                             f"{root}/output", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/output")
+
+
+def _buffers(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {spec.entity: read_table(spark, folder, spec.table) for spec in BUFFERS}
+
+
+def failure_report_stream(spark: SparkSession, folder: str, state_root: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Buffer statuses kept escalated from the failure-report feed read as a stream."""
+    root = state_root or fresh_state_root(spark, "failure-stream")
+    initial = _buffers(spark, folder)
+    schema = read_table(spark, folder, FAILURE_BATCHES_TABLE).schema
+    _await(buffer_streams.start_failure_stream(spark, stream_path(spark, folder, FAILURE_BATCHES_TABLE), schema,
+                                               initial, root, max_files_per_trigger=max_files_per_trigger))
+    tables = buffer_streams.current_tables(spark, root, initial)
+    return union_all([tables[s.entity].select(F.lit(s.entity).alias("entity"), "heroku_id", "sync_status")
+                      for s in BUFFERS])
+
+
+def buffer_load_stream(spark: SparkSession, folder: str, state_root: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """The three buffer tables kept loaded from the load-request feed read as a stream."""
+    root = state_root or fresh_state_root(spark, "load-stream")
+    initial = _buffers(spark, folder)
+    schema = read_table(spark, folder, LOAD_BATCHES_TABLE).schema
+    _await(buffer_streams.start_load_stream(spark, stream_path(spark, folder, LOAD_BATCHES_TABLE), schema,
+                                            initial, root, max_files_per_trigger=max_files_per_trigger))
+    tables = buffer_streams.current_tables(spark, root, initial)
+    return union_all([tables[s.entity].select(F.lit(s.entity).alias("entity"), "shop",
+                                              F.col(s.key_label).cast("string").alias("key_value"),
+                                              "sync_status", "last_modified_date") for s in BUFFERS])
