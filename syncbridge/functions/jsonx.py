@@ -37,20 +37,21 @@ def field(v: Column, name: str) -> Column:
         F.variant_get(v, f"$.{name}", "variant")
 
 
+# JSON type by the first two letters of the value's variant schema
+# (VOID for JSON null; every other scalar schema names a number type).
+_KIND_BY_SCHEMA_PREFIX = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "VO": "null"}
+
+
 def kind(v: Column) -> Column:
     """JSON type of a value: object, array, string, number, boolean or null.
 
-    SQL NULL (an absent member) gives SQL NULL.
+    SQL NULL (an absent member) gives SQL NULL. The variant schema is computed
+    once per call; inside higher-order functions nothing is shared between
+    repeated sub-expressions, so this matters for large records.
     """
-    schema = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(F.is_variant_null(v), F.lit("null"))
-            .when(schema.startswith("OBJECT"), F.lit("object"))
-            .when(schema.startswith("ARRAY"), F.lit("array"))
-            .when(schema == "STRING", F.lit("string"))
-            .when(schema == "BOOLEAN", F.lit("boolean"))
-            .when(schema == "VOID", F.lit("null"))
-            .otherwise(F.lit("number")))
+    tag = F.substring(F.schema_of_variant(v), 1, 2)
+    table = F.create_map(*[F.lit(x) for pair in _KIND_BY_SCHEMA_PREFIX.items() for x in pair])
+    return F.when(v.isNotNull(), F.coalesce(F.try_element_at(table, tag), F.lit("number")))
 
 
 def present(v: Column) -> Column:
@@ -90,6 +91,10 @@ def integer_text_ok(v: Column) -> Column:
 
 
 def instant_text(v: Column) -> Column:
-    """An ISO-8601 instant with offset from a JSON string; NULL otherwise."""
-    t = text(v)
+    """An ISO-8601 instant with offset from a JSON string; NULL otherwise.
+
+    Numbers, booleans and containers read as text never match the pattern,
+    so no separate type test is needed.
+    """
+    t = F.try_variant_get(v, "$", "string")
     return F.when(t.rlike(ISO_INSTANT_TEXT), t.try_cast("timestamp"))

@@ -66,15 +66,19 @@ def validate(batches: DataFrame) -> DataFrame:
     Reasons: ``unknown_entity`` (entity or method unknown), ``not_json``,
     ``not_array``, ``bad_element``, and for POST ``missing_id``,
     ``duplicate_id``, ``bad_time``, ``bad_flag``.
+
+    The body is parsed once into a column that the checks then share.
     """
-    v = J.parse(F.col("body"))
-    arr = J.as_array(v)
+    parsed = batches.withColumn("_v", J.parse(F.col("body")))
+    parsed = parsed.withColumn("_elements", J.as_array(F.col("_v")))
+    arr = F.col("_elements")
     method = F.col("method")
     is_post = method == "POST"
     known = F.coalesce(F.col("entity").isin(*MIRROR_ENTITIES) & method.isin("POST", "DELETE"), F.lit(False))
-    ids = F.transform(arr, _record_id)
+    with_ids = parsed.withColumn("_ids", F.when(is_post, F.transform(arr, _record_id)))
+    ids = F.col("_ids")
     reason = (F.when(~known, F.lit("unknown_entity"))
-              .when(v.isNull(), F.lit("not_json"))
+              .when(F.col("_v").isNull(), F.lit("not_json"))
               .when(arr.isNull(), F.lit("not_array"))
               .when(~is_post & F.exists(arr, lambda e: J.kind(e) != "string"), F.lit("bad_element"))
               .when(is_post & F.exists(arr, lambda e: J.kind(e) != "object"), F.lit("bad_element"))
@@ -83,7 +87,7 @@ def validate(batches: DataFrame) -> DataFrame:
               .when(is_post & F.exists(arr, lambda e: _bad_time(e, "CreatedDate")
                                        | _bad_time(e, "LastModifiedDate")), F.lit("bad_time"))
               .when(is_post & F.exists(arr, _bad_flag), F.lit("bad_flag")))
-    out = batches.withColumn("_elements", arr).withColumn("reason", reason)
+    out = with_ids.withColumn("reason", reason).drop("_v", "_ids")
     return out.withColumn("accepted", F.col("reason").isNull())
 
 
@@ -124,6 +128,31 @@ def delete_ids(checked: DataFrame) -> DataFrame:
                            F.variant_get("_d", "$", "string").alias("id"))
 
 
+def accepted_elements(checked: DataFrame) -> DataFrame:
+    """Every element of every accepted request, parsed once and checkpointed.
+
+    POST elements carry the envelope and the record; DELETE elements carry the
+    id only. The replay reads this table several times (versions, deletes,
+    sequence range), so it is materialised in the session's checkpoint folder
+    instead of re-parsing the feed for each use.
+    """
+    from syncbridge.session import checkpoint_root
+    ok = checked.where("accepted")
+    exploded = ok.select("batch_seq", "entity", "method", "received_at",
+                         F.posexplode("_elements").alias("pos", "_e"))
+    is_post = F.col("method") == "POST"
+    env = envelope(F.col("_e"))
+    rows = exploded.select(
+        "batch_seq", F.col("pos").cast("int").alias("pos"), "entity", "method", "received_at",
+        F.when(is_post, env[0]).otherwise(F.variant_get("_e", "$", "string")).alias("id"),
+        *[F.when(is_post, c) for c in env[1:]],
+        F.when(is_post, F.col("_e")).alias("record"))
+    rows = rows.toDF("batch_seq", "pos", "entity", "method", "received_at", "id", "created_date",
+                     "last_modified_date", "is_deleted", "record")
+    checkpoint_root(checked.sparkSession)
+    return rows.checkpoint(eager=True)
+
+
 def members(props: Column) -> Column:
     """A JSON object as ``map<string, variant>`` of its top-level members."""
     return F.try_variant_get(props, "$", "map<string,variant>")
@@ -150,12 +179,13 @@ class FeedReplay:
             from syncbridge.functions.sync import instant
             batches = batches.where(F.col("received_at") < instant(before))
         self.checked = validate(batches)
-        self.records = post_records(self.checked)
+        accepted = accepted_elements(self.checked)
+        self.records = accepted.where(F.col("method") == "POST").drop("method")
         incoming = self.records.select(
             "entity", "id", F.col("batch_seq").alias("seq"), "pos", "created_date", "last_modified_date",
             "is_deleted", "record", F.lit(False).alias("stored"))
         versions = stored_versions(mirror).unionByName(incoming)
-        width = chunk_width(batches, "batch_seq", chunks) if chunks else chunk_width(batches, "batch_seq")
+        width = chunk_width(accepted, "batch_seq", chunks) if chunks else chunk_width(accepted, "batch_seq")
         self.width = width
         firsts = versions.groupBy(*KEY).agg(
             F.min("seq").alias("first_seq"),
@@ -170,7 +200,8 @@ class FeedReplay:
             .withColumn("accepted", is_first | F.coalesce(applies, F.lit(False)))
         self.firsts = firsts
         if include_deletes:
-            dels = delete_ids(self.checked).join(firsts, KEY, "inner") \
+            dels = accepted.where(F.col("method") == "DELETE").select(
+                "batch_seq", "pos", "entity", "received_at", "id").join(firsts, KEY, "inner") \
                 .where(F.col("first_seq") < F.col("batch_seq"))
             self.deletes = dels
         else:
