@@ -29,7 +29,12 @@ _INTEGRAL = "decimal(38,18)"
 
 
 def convert(v: Column, dtype: T.DataType) -> Column:
-    """The value of JSON ``v`` as ``dtype``; NULL when absent, null, or not convertible."""
+    """The value of JSON ``v`` as ``dtype``; NULL when absent, null, or not convertible.
+
+    Arrays and structs are strict: one item that is present but does not
+    convert makes the whole value NULL, so "present and NULL" always means
+    "does not convert".
+    """
     k = J.kind(v)
     if isinstance(dtype, T.StringType):
         return (F.when(k == "string", F.variant_get(v, "$", "string"))
@@ -47,69 +52,64 @@ def convert(v: Column, dtype: T.DataType) -> Column:
         return F.when(k == "boolean", F.variant_get(v, "$", "boolean"))
     if isinstance(dtype, T.ArrayType):
         items = F.try_variant_get(v, "$", "array<variant>")
-        return F.when(k == "array", F.transform(items, lambda e: convert(e, dtype.elementType)))
+        converted = F.transform(items, lambda e: convert(e, dtype.elementType))
+        any_bad = F.exists(F.arrays_zip(items.alias("i"), converted.alias("c")),
+                           lambda z: J.present(z["i"]) & z["c"].isNull())
+        return F.when((k == "array") & ~any_bad, converted)
     if isinstance(dtype, T.StructType):
-        return F.when(k == "object", F.struct(*[convert(J.field(v, f.name), f.dataType).alias(f.name)
-                                                for f in dtype.fields]))
+        fields = [(f.name, J.field(v, f.name), f.dataType) for f in dtype.fields]
+        values = [convert(m, t) for _n, m, t in fields]
+        any_bad = F.lit(False)
+        for (_n, m, _t), c in zip(fields, values):
+            any_bad = any_bad | (J.present(m) & c.isNull())
+        return F.when((k == "object") & ~any_bad, F.struct(*[c.alias(n) for (n, _m, _t), c in zip(fields, values)]))
     raise TypeError(f"unsupported column type {dtype}")
 
 
-def converts(v: Column, dtype: T.DataType) -> Column:
-    """True when a present value converts (absent and JSON null always do)."""
-    ok = convert(v, dtype).isNotNull()
-    if isinstance(dtype, T.ArrayType):
-        items = F.try_variant_get(v, "$", "array<variant>")
-        ok = ok & ~F.exists(items, lambda e: J.present(e) & ~converts(e, dtype.elementType))
-    if isinstance(dtype, T.StructType):
-        ok = ok & F.lit(True)
-        for f in dtype.fields:
-            member = J.field(v, f.name)
-            ok = ok & ~(J.present(member) & ~converts(member, f.dataType))
-    return ~J.present(v) | ok
-
-
-def _row_bad(element: Column, schema: T.StructType) -> Column:
+def convert_element(element: Column, schema: T.StructType) -> Column:
+    """One JSON object as a struct of the table's columns plus ``_bad``:
+    whether some member named like a column is present but does not convert."""
+    members = [(f.name, J.field(element, f.name), f.dataType) for f in schema.fields]
+    values = [convert(m, t) for _n, m, t in members]
     bad = F.lit(False)
-    for f in schema.fields:
-        bad = bad | ~converts(J.field(element, f.name), f.dataType)
-    return bad
-
-
-def _natural_key(element: Column, spec: BufferSpec, schema: T.StructType) -> Column:
-    types = {f.name: f.dataType for f in schema.fields}
-    return F.struct(*[convert(J.field(element, c), types[c]).alias(c) for c in spec.natural_key])
+    for (_n, m, _t), c in zip(members, values):
+        bad = bad | (J.present(m) & c.isNull())
+    return F.struct(*[c.alias(n) for (n, _m, _t), c in zip(members, values)], bad.alias("_bad"))
 
 
 def validate(requests: DataFrame, spec: BufferSpec, schema: T.StructType) -> DataFrame:
-    """Check requests for one entity; adds ``reason``, ``accepted`` and ``_elements``.
+    """Check requests for one entity; adds ``reason``, ``accepted`` and ``_rows``
+    (the converted elements, one struct per element).
 
     Reasons: ``not_json``, ``wrong_shape``, ``bad_value``, ``duplicate_key``
-    (two elements of one array with the same non-NULL natural key).
+    (two elements of one array with the same non-NULL natural key). Each
+    element is converted once; the checks and the parsed rows share it.
     """
-    v = J.parse(F.col("body"))
-    single = spec.entity == "customer"
-    if single:
-        elements = F.when(J.kind(v) == "object", F.array(v))
-        shape_ok = J.kind(v) == "object"
+    parsed = requests.withColumn("_v", J.parse(F.col("body")))
+    v = F.col("_v")
+    if spec.entity == "customer":
+        shaped = parsed.withColumn("_elements", F.when(J.kind(v) == "object", F.array(v)))
     else:
-        elements = J.as_array(v)
-        shape_ok = elements.isNotNull() & ~F.exists(elements, lambda e: J.kind(e) != "object")
-    keys = F.filter(F.transform(elements, lambda e: _natural_key(e, spec, schema)),
-                    lambda k: k[spec.natural_key[0]].isNotNull() & k[spec.natural_key[1]].isNotNull())
+        arr = J.as_array(v)
+        shaped = parsed.withColumn("_elements", F.when(~F.exists(arr, lambda e: J.kind(e) != "object"), arr))
+    rows = shaped.withColumn("_rows", F.transform("_elements", lambda e: convert_element(e, schema)))
+    a, b = spec.natural_key
+    keys = F.filter(F.transform("_rows", lambda r: F.struct(r[a].alias(a), r[b].alias(b))),
+                    lambda k: k[a].isNotNull() & k[b].isNotNull())
     reason = (F.when(v.isNull(), F.lit("not_json"))
-              .when(~shape_ok, F.lit("wrong_shape"))
-              .when(F.exists(elements, lambda e: _row_bad(e, schema)), F.lit("bad_value")))
-    if not single:
+              .when(F.col("_elements").isNull(), F.lit("wrong_shape"))
+              .when(F.exists("_rows", lambda r: r["_bad"]), F.lit("bad_value")))
+    if spec.entity != "customer":
         reason = reason.when(F.size(F.array_distinct(keys)) < F.size(keys), F.lit("duplicate_key"))
-    out = requests.withColumn("_elements", F.when(shape_ok, elements)).withColumn("reason", reason)
+    out = rows.withColumn("reason", reason).drop("_v", "_elements")
     return out.withColumn("accepted", F.col("reason").isNull())
 
 
 def parse_rows(checked: DataFrame, schema: T.StructType) -> DataFrame:
     """One typed row per element of every accepted request: batch_seq, pos, columns."""
-    exploded = checked.where("accepted").select("batch_seq", F.posexplode("_elements").alias("pos", "_e"))
-    cols = [convert(J.field(F.col("_e"), f.name), f.dataType).alias(f.name) for f in schema.fields]
-    return exploded.select("batch_seq", F.col("pos").cast("int").alias("pos"), *cols)
+    exploded = checked.where("accepted").select("batch_seq", F.posexplode("_rows").alias("pos", "_r"))
+    return exploded.select("batch_seq", F.col("pos").cast("int").alias("pos"),
+                           *[F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields])
 
 
 def _key_present(spec: BufferSpec) -> Column:

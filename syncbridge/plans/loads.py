@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from syncbridge.functions.sync import DEFAULT_AS_OF, is_pending
 from syncbridge.operators import loads as ops
 from syncbridge.plans.common import per_buffer, union_all
+from syncbridge.session import checkpoint_root
 from syncbridge.sources.tables import read_buffer, read_table, write_snapshot
 from syncbridge.spec import BUFFERS, BY_ENTITY, CUSTOMERS, LOAD_BATCHES_TABLE, ORDERS, PRODUCTS, BufferSpec
 
@@ -23,8 +24,11 @@ def checked_requests(spark: SparkSession, folder: str, spec: BufferSpec) -> Data
 
 
 def parsed_loads(spark: SparkSession, folder: str, spec: BufferSpec) -> DataFrame:
+    """Accepted loads of one entity as typed rows, checkpointed: the upsert reads them
+    several times (last load per key, new keys, rows without a key)."""
     schema = read_buffer(spark, folder, spec).schema
-    return ops.parse_rows(checked_requests(spark, folder, spec), schema)
+    checkpoint_root(spark)
+    return ops.parse_rows(checked_requests(spark, folder, spec), schema).checkpoint(eager=True)
 
 
 def load_batch_validation(spark: SparkSession, folder: str) -> DataFrame:
