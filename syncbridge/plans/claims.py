@@ -163,6 +163,15 @@ def order_running_weight(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
     return out.select("heroku_id", "pos", "weight", "running_weight")
 
 
+def order_batch_plan(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, lease_hours: float = 0,
+                     budget: int = order_ops.DEFAULT_BUDGET) -> DataFrame:
+    """The whole queue split into the successive batches repeated claims would deliver."""
+    from syncbridge.operators.segments import greedy_segments
+    ranked = order_ops.running_weights(read_buffer(spark, folder, ORDERS), read_lineitems(spark, folder),
+                                       as_of, lease_hours)
+    return greedy_segments(ranked, budget)
+
+
 def orders_with_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every order row with its id-ordered items (NULL when it has none)."""
     orders = read_buffer(spark, folder, ORDERS).select("heroku_id", "id", "shop")
