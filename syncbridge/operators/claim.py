@@ -30,8 +30,9 @@ DEFAULT_LIMIT = 500
 class ClaimResult:
     """A claim's two outputs; both are lazy and derive from the same picked keys."""
 
-    batch: DataFrame        # marked rows with their new status and delivery place ``pos``
+    batch: DataFrame        # delivered rows with their delivery place ``pos``
     next_table: DataFrame   # the whole table after marking
+    changed: DataFrame      # (heroku_id, sync_status) of every marked row, new status
 
 
 def check_limit(limit: int | None) -> None:
@@ -94,7 +95,8 @@ def claim(table: DataFrame, spec: BufferSpec, as_of=DEFAULT_AS_OF, lease_hours:
     batch_rows = marked.where("_hit").drop("_hit")
     batch = rank(batch_rows, delivery_order(), "pos")
     batch = batch.withColumn("pos", F.col("pos").cast("int"))
-    return ClaimResult(batch=batch, next_table=next_table)
+    changed = marked.where("_hit").select("heroku_id", "sync_status")
+    return ClaimResult(batch=batch, next_table=next_table, changed=changed)
 
 
 def null_key_slots(table: DataFrame, spec: BufferSpec, as_of=DEFAULT_AS_OF,

@@ -59,3 +59,16 @@ def checkpoint_root(spark: SparkSession) -> str:
         return sc.getCheckpointDir() or conf_dir
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+
+
+def materialize(df, label: str):
+    """Write ``df`` as a Parquet table below the checkpoint folder and read it back.
+
+    Cuts lineage like ``checkpoint()``, but the result carries no partitioning
+    claim, so later joins are planned from scratch.
+    """
+    import uuid
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/syncbridge-{label}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
