@@ -53,6 +53,20 @@ def is_pending(as_of=DEFAULT_AS_OF, lease_hours: float = 0,
     return F.coalesce(cond, F.lit(False))
 
 
+def may_be_pending(status: str = "sync_status") -> Column:
+    """A condition every pending row meets that the Parquet reader can evaluate:
+    the status is NULL or one of the four states that can be pending. Used next
+    to :func:`is_pending` so that row groups holding only other statuses (and
+    files partitioned by status) are skipped at the scan."""
+    s = F.col(status)
+    return s.isNull() | s.isin(STATUS_NOT_SYNCED, STATUS_RETRY, STATUS_SYNCED, STATUS_SYNCING)
+
+
+def pending_rows(table, as_of=DEFAULT_AS_OF, lease_hours: float = 0):
+    """The pending rows of a buffer table, with the pushable pre-filter first."""
+    return table.where(may_be_pending()).where(is_pending(as_of, lease_hours))
+
+
 def claim_transition(status: str = "sync_status") -> Column:
     """State after a claim: ``retry`` stays, everything else (NULL too) becomes ``syncing``."""
     s = F.col(status)

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncbridge.functions.sync import (DEFAULT_AS_OF, claim_transition, delivery_order,
-                                       is_pending, priority_order)
+                                       is_pending, pending_rows, priority_order)
 from syncbridge.operators.ordering import SINGLE_TASK_ROWS, rank
+from syncbridge.session import checkpoint_root
 from syncbridge.spec import BufferSpec
 
 # Picked key sets up to this size are broadcast to the table scan; larger ones
@@ -41,7 +42,7 @@ def check_limit(limit: int | None) -> None:
 
 
 def pending(table: DataFrame, as_of=DEFAULT_AS_OF, lease_hours: float = 0) -> DataFrame:
-    return table.where(is_pending(as_of, lease_hours))
+    return pending_rows(table, as_of, lease_hours)
 
 
 def pick(table: DataFrame, spec: BufferSpec, as_of=DEFAULT_AS_OF, lease_hours: float = 0,
@@ -86,10 +87,23 @@ def mark_by_key(table: DataFrame, keys: DataFrame, key_cols: tuple[str, ...],
     return out.select(*table.columns, "_hit")
 
 
+def shared_small(df: DataFrame, bounded_rows: int | None) -> DataFrame:
+    """Compute a small, bounded result once for all the plans that use it.
+
+    The batch, the next snapshot and the item lookup all start from the picked
+    keys; checkpointing them (at most ``bounded_rows`` rows) keeps the table
+    from being scanned and top-k sorted once per use. Unbounded results stay lazy.
+    """
+    if bounded_rows is None or bounded_rows > BROADCAST_KEY_ROWS:
+        return df
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def claim(table: DataFrame, spec: BufferSpec, as_of=DEFAULT_AS_OF, lease_hours: float = 0,
           limit: int | None = DEFAULT_LIMIT) -> ClaimResult:
     """Claim customers or products (any flat buffer table)."""
-    picked = pick(table, spec, as_of, lease_hours, limit)
+    picked = shared_small(pick(table, spec, as_of, lease_hours, limit).select(*spec.natural_key), limit)
     marked = mark_by_key(table, picked, spec.natural_key, claim_transition(), limit)
     next_table = marked.drop("_hit")
     batch_rows = marked.where("_hit").drop("_hit")
