@@ -107,7 +107,7 @@ def validate(requests: DataFrame, spec: BufferSpec, schema: T.StructType) -> Dat
 
 def parse_rows(checked: DataFrame, schema: T.StructType) -> DataFrame:
     """One typed row per element of every accepted request: batch_seq, pos, columns."""
-    exploded = checked.where("accepted").select("batch_seq", F.posexplode("_rows").alias("pos", "_r"))
+    exploded = checked.select("batch_seq", F.posexplode(F.when(F.col("accepted"), F.col("_rows"))).alias("pos", "_r"))
     return exploded.select("batch_seq", F.col("pos").cast("int").alias("pos"),
                            *[F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields])
 

@@ -114,16 +114,16 @@ def envelope(records_variant: Column) -> list[Column]:
 
 def post_records(checked: DataFrame) -> DataFrame:
     """One row per record of an accepted POST request, envelope lifted, record kept."""
-    posts = checked.where(F.col("accepted") & (F.col("method") == "POST"))
-    exploded = posts.select("batch_seq", "entity", "received_at", F.posexplode("_elements").alias("pos", "_r"))
+    exploded = checked.select("batch_seq", "entity", "received_at", F.posexplode(
+        F.when(F.col("accepted") & (F.col("method") == "POST"), F.col("_elements"))).alias("pos", "_r"))
     return exploded.select("batch_seq", F.col("pos").cast("int").alias("pos"), "entity", "received_at",
                            *envelope(F.col("_r")), F.col("_r").alias("record"))
 
 
 def delete_ids(checked: DataFrame) -> DataFrame:
     """One row per id listed by an accepted DELETE request."""
-    deletes = checked.where(F.col("accepted") & (F.col("method") == "DELETE"))
-    exploded = deletes.select("batch_seq", "entity", "received_at", F.posexplode("_elements").alias("pos", "_d"))
+    exploded = checked.select("batch_seq", "entity", "received_at", F.posexplode(
+        F.when(F.col("accepted") & (F.col("method") == "DELETE"), F.col("_elements"))).alias("pos", "_d"))
     return exploded.select("batch_seq", F.col("pos").cast("int").alias("pos"), "entity", "received_at",
                            F.variant_get("_d", "$", "string").alias("id"))
 
@@ -137,9 +137,8 @@ def accepted_elements(checked: DataFrame) -> DataFrame:
     instead of re-parsing the feed for each use.
     """
     from syncbridge.session import checkpoint_root
-    ok = checked.where("accepted")
-    exploded = ok.select("batch_seq", "entity", "method", "received_at",
-                         F.posexplode("_elements").alias("pos", "_e"))
+    exploded = checked.select("batch_seq", "entity", "method", "received_at",
+                              F.posexplode(F.when(F.col("accepted"), F.col("_elements"))).alias("pos", "_e"))
     is_post = F.col("method") == "POST"
     env = envelope(F.col("_e"))
     rows = exploded.select(
