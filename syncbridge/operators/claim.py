@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncbridge.functions.sync import (DEFAULT_AS_OF, claim_transition, delivery_order,
-                                       is_pending, pending_rows, priority_order)
+                                       pending_rows, priority_order)
 from syncbridge.operators.ordering import SINGLE_TASK_ROWS, rank
 from syncbridge.session import checkpoint_root
 from syncbridge.spec import BufferSpec

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncbridge.functions import jsonx as J
-from syncbridge.operators.sequences import chunk_width, prior_max, prior_value
+from syncbridge.operators.sequences import chunk_width, prior_max
 from syncbridge.spec import MIRROR_ENTITIES
 
 # Sequence number given to the stored mirror row: before every request.

@@ -64,6 +64,23 @@ def row_json(columns: list[str]) -> F.Column:
                      {"ignoreNullFields": "false", "timestampFormat": JSON_TIMESTAMP_FORMAT})
 
 
+def json_array(batch: DataFrame, order_col: str = "pos", max_rows: int = 100_000) -> DataFrame:
+    """A bounded batch as one row holding one JSON array, in ``order_col`` order; ``[]`` if empty.
+
+    The array is built by one aggregate, so the batch must be small: the row
+    count is checked against ``max_rows`` first. Larger batches are delivered
+    with :func:`write_json_batch`, which streams them.
+    """
+    n = batch.count()
+    if n > max_rows:
+        raise ValueError(f"batch of {n} rows is larger than {max_rows}; use write_json_batch")
+    payload = [c for c in batch.columns if c != order_col]
+    objects = batch.select(F.col(order_col).alias("_pos"), row_json(payload).alias("_obj"))
+    ordered = F.array_sort(F.collect_list(F.struct("_pos", "_obj")))
+    return objects.agg(F.concat(F.lit("["), F.array_join(F.transform(ordered, lambda s: s["_obj"]), ","),
+                                F.lit("]")).alias("json"))
+
+
 def write_json_batch(batch: DataFrame, path: str, order_col: str = "pos") -> None:
     """Deliver a claimed batch as one JSON array file, rows in ``order_col`` order.
 

@@ -4,6 +4,7 @@ import decimal
 import json
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from syncbridge.operators import loads as ops
@@ -108,8 +109,7 @@ def test_load_without_status_makes_existing_row_pending(spark):
     from syncbridge.functions.sync import is_pending
     schema = spark.read.parquet(f"{data_dir('sf0.001')}/buffer_customers.parquet").schema
     table = spark.createDataFrame([(1, "synced", "s", "e")], "heroku_id bigint, sync_status string, shop string, email string")
-    table = table.select(*[table[f.name] if f.name in table.columns else
-                           __import__("pyspark.sql.functions", fromlist=["lit"]).lit(None).cast(f.dataType).alias(f.name)
+    table = table.select(*[table[f.name] if f.name in table.columns else F.lit(None).cast(f.dataType).alias(f.name)
                            for f in schema.fields])
     reqs = spark.createDataFrame([(7, "customer", json.dumps({"shop": "s", "email": "e", "first_name": "x"}))],
                                  "batch_seq bigint, entity string, body string")

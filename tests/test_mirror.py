@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from syncbridge.operators import mirror as ops
-from syncbridge.plans import mirror, streams
+from syncbridge.plans import mirror
 from tests.compare import assert_same, canon, data_dir
 from tests.feed_fold import check, fold
 from tests.rows import read_rows
@@ -95,7 +95,7 @@ def test_stream_in_small_micro_batches_with_restart(spark, folder, tables, scrat
     feed_dir = f"{scratch}/feed"
     for k in range(4):
         part = src.where((F.col("batch_seq") >= cuts[k]) & (F.col("batch_seq") < cuts[k + 1]))
-        part.coalesce(1).write.parquet(f"{feed_dir}/part={k:02d}".replace("part=", "p"))
+        part.coalesce(1).write.parquet(f"{feed_dir}/p{k:02d}")
     from syncbridge.streaming.mirror_stream import current_mirror, start_mirror_stream
     initial = spark.read.parquet(f"{folder}/mirror_records.parquet")
     first = [f"{feed_dir}/p00", f"{feed_dir}/p01"]
