@@ -186,11 +186,15 @@ class FeedReplay:
         versions = stored_versions(mirror).unionByName(incoming)
         width = chunk_width(accepted, "batch_seq", chunks) if chunks else chunk_width(accepted, "batch_seq")
         self.width = width
-        firsts = versions.groupBy(*KEY).agg(
+        # Acceptance is decided on narrow rows; the records (the bulk of the
+        # data) join back once, for the accepted versions only.
+        self._with_records = versions.select(*KEY, "seq", "record")
+        narrow = versions.drop("record")
+        firsts = narrow.groupBy(*KEY).agg(
             F.min("seq").alias("first_seq"),
             F.min_by("last_modified_date", "seq").alias("first_time"),
             F.max("stored").alias("was_stored"))
-        scanned = prior_max(versions, KEY, "seq", "last_modified_date", "prior_max_time", width)
+        scanned = prior_max(narrow, KEY, "seq", "last_modified_date", "prior_max_time", width)
         annotated = scanned.join(firsts, KEY, "inner")
         is_first = F.col("seq") == F.col("first_seq")
         applies = (F.col("first_time").isNotNull() & F.col("last_modified_date").isNotNull()
@@ -207,14 +211,21 @@ class FeedReplay:
             self.deletes = None
 
     def accepted(self) -> DataFrame:
+        """Accepted versions (narrow: no record)."""
         return self.versions.where("accepted")
 
+    def accepted_records(self) -> DataFrame:
+        """Accepted versions with their records: key, seq, is_first, stored, record."""
+        keys = self.accepted().select(*KEY, "seq", "is_first", "stored")
+        return self._with_records.join(keys, [*KEY, "seq"], "inner")
+
     def final(self) -> DataFrame:
         """One row per record after the whole replay."""
         acc = self.accepted()
         last = acc.groupBy(*KEY).agg(
             F.max_by(F.struct("seq", "created_date", "last_modified_date", "is_deleted"), "seq").alias("_last"))
-        member_rows = acc.select(*KEY, "seq", F.explode(members(F.col("record"))).alias("key", "value"))
+        member_rows = self.accepted_records().select(
+            *KEY, "seq", F.explode(members(F.col("record"))).alias("key", "value"))
         latest = member_rows.groupBy(*KEY, "key").agg(F.max_by("value", "seq").alias("value"))
         props = latest.groupBy(*KEY).agg(
             F.to_json(F.map_from_entries(F.collect_list(F.struct("key", "value")))).alias("properties"))

@@ -192,7 +192,7 @@ def _value_key(v) -> F.Column:
 def mirror_field_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per entity and field, how often applied updates changed its value."""
     r = replay(spark, folder)
-    acc = r.accepted()
+    acc = r.accepted_records()
     rows = acc.select(*ops.KEY, "seq", "is_first", "stored",
                       F.explode(ops.members(F.col("record"))).alias("key", "_v")) \
         .withColumn("_vk", _value_key(F.col("_v"))).drop("_v")
