@@ -253,3 +253,33 @@ def feed_hourly_volume_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Requests, refusals, records and deletes per entity and UTC hour (batch form)."""
     from syncbridge.streaming.feed_monitor import hourly_volume
     return hourly_volume(_feed(spark, folder))
+
+
+# DuckDB statements of the same results, over the tables registered as views.
+_DELETE_REQUESTS = """
+deletes AS (
+  SELECT batch_seq, entity, body FROM mirror_batches
+  WHERE entity IN ('account', 'contact', 'opportunity', 'task') AND method = 'DELETE'
+    AND json_valid(body) AND json_type(body) = 'ARRAY'
+    AND NOT EXISTS (SELECT 1 FROM unnest(CAST(body AS JSON[])) AS u(e) WHERE json_type(u.e) <> 'VARCHAR')),
+ids AS (
+  SELECT d.batch_seq, d.entity, CAST(g.pos - 1 AS INTEGER) AS pos, g.id
+  FROM deletes d, LATERAL (SELECT unnest(CAST(d.body AS VARCHAR[])) AS id,
+                                  generate_subscripts(CAST(d.body AS VARCHAR[]), 1) AS pos) g)
+"""
+
+SOFT_DELETE_IDS_SQL = "WITH " + _DELETE_REQUESTS + """
+SELECT batch_seq, pos, entity, id FROM ids
+"""
+
+MIRROR_SOFT_DELETE_SQL = "WITH " + _DELETE_REQUESTS + """
+SELECT m.entity, m.id, m.created_date, m.last_modified_date, m.properties,
+       CASE WHEN EXISTS (SELECT 1 FROM ids i WHERE i.entity = m.entity AND i.id = m.id) THEN true
+            ELSE m.is_deleted END AS is_deleted
+FROM mirror_records m
+"""
+
+FEED_DUPLICATE_DELIVERIES_SQL = """
+SELECT min(batch_seq) AS first_batch_seq, max(batch_seq) AS last_batch_seq, count(*) AS n_copies, entity, method
+FROM mirror_batches GROUP BY entity, method, body HAVING count(*) >= 2
+"""
