@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the chunk summary that is chained on the driver.
+# Upper bound on the chunk summary that is chained in the Spark driver.
 SUMMARY_ROWS = 1_000_000
 MIN_CHUNK = 100_000
 

@@ -1,4 +1,4 @@
-"""A sequential, pure-Python application of the change feed: the reference for replays.
+"""A sequential, pure-Python application of the change feed: the expected result for replays.
 
 It applies one request at a time exactly as the rules read, with no
 vectorisation or clever shortcuts, so the Spark replay can be checked against it.

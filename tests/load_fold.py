@@ -1,4 +1,4 @@
-"""Storefront loads applied one request at a time in plain Python: the reference for upserts."""
+"""Storefront loads applied one request at a time in plain Python: the expected result for upserts."""
 
 from __future__ import annotations
 
