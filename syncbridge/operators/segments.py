@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Upper bound on the chunk summary that is chained in the Spark driver.
-SUMMARY_ROWS = 1_000_000
+SUMMARY_ROWS = 250_000
 MIN_CHUNK = 100_000
 
 _SUMMARY_SCHEMA = "chunk long, entry long, exit long, n_batches long"
