@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC instants, ANSI errors for bad input, and
@@ -42,23 +45,27 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+def prepare(spark: SparkSession) -> SparkSession:
+    """Make a session ready for the jobs: :data:`REQUIRED_CONF`, and a checkpoint folder if none is named.
 
-    Jobs that cut lineage or keep streaming state write below this folder.
-    It is read from the session (``spark.checkpoint.dir`` or a directory set
-    with ``SparkContext.setCheckpointDir``); the library never invents one.
+    A session on one machine may do without naming one and gets a temporary
+    folder. On a cluster the folder has to be shared, so it is never made up.
     """
+    configure(spark)
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if conf_dir:
-        sc.setCheckpointDir(conf_dir)
-        return sc.getCheckpointDir() or conf_dir
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+    if not sc.getCheckpointDir():
+        named = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+        if named or re.match(r"local(\[|$)", sc.master):
+            sc.setCheckpointDir(named or tempfile.mkdtemp(prefix="syncbridge-"))
+    return spark
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder for checkpoints, shared by the cluster."""
+    folder = prepare(spark).sparkContext.getCheckpointDir()
+    if not folder:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+    return folder
 
 
 def materialize(df, label: str):

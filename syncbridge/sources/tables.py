@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syncbridge.session import prepare
 from syncbridge.spec import LINEITEMS_TABLE, BufferSpec
 
 
@@ -35,8 +36,8 @@ def stream_path(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of an environment folder."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one table of an environment folder, in a session made ready for the jobs."""
+    return prepare(spark).read.parquet(table_path(folder, name))
 
 
 def read_buffer(spark: SparkSession, folder: str, spec: BufferSpec) -> DataFrame:
