@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from syncbridge.llm import bpe, licenses, mixing, neardup, pii, repetition, secrets
+from syncbridge.llm import (bpe, licenses, mixing, neardup, neighbours, pages, pii, repetition, secrets,
+                            substrings)
 from syncbridge.session import prepare
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -56,3 +58,18 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 def secret_places(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents hold passwords, keys and tokens."""
     return secrets.secret_report(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document also stands elsewhere, word for word."""
+    return substrings.repeats_report(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.main_texts(_table(spark, folder, "pages"))
