@@ -30,8 +30,8 @@ LENGTH = 200
 GRAM = 64
 # Bytes looked at together; positions within them must fit into the low bits of an anchor's key.
 CHUNK = 1 << 20
-# The filter of anchors found twice has this many bits (16 MB), whatever the input.
-# Anchors that it lets through wrongly cost time and change nothing.
+# The filters of anchors found twice and of those with different runs have this many
+# bits each (16 MB), whatever the input. Anchors let through wrongly cost time and change nothing.
 FILTER_BITS = 27
 # Runs of one bucket that are held in memory; the strings of larger buckets are counted by Spark.
 BUCKET_RUNS = 50_000
@@ -74,8 +74,8 @@ def _runs(text: np.ndarray, borders: np.ndarray) -> Iterator[tuple[np.ndarray, .
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, _, anchors, _ in _runs(*text_bytes(batch.column(0))):
-            yield pa.RecordBatch.from_arrays([pa.array(anchors)], names=["anchor"])
+        for _, _, anchors, runs in _runs(*text_bytes(batch.column(0))):
+            yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(runs)], names=["anchor", "run"])
 
 
 def _edges(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,8 +96,10 @@ def _judge(rows: pa.Table, wide: bool) -> pa.RecordBatch:
     # One run of each kind speaks for all; it matters where a bucket has several kinds.
     kinds = np.flatnonzero(fresh)  # its text comes first
     buckets = np.cumsum(np.append(True, anchor[kinds][1:] != anchor[kinds][:-1])) - 1
-    open_kinds = kinds if wide else kinds[(np.bincount(buckets)[buckets] > 1)]
-    if not wide and len(open_kinds):  # a bucket without a lone run is settled
+    open_kinds = kinds[np.bincount(buckets)[buckets] > 1]
+    if wide:  # a kind without its text has been here before, or is the only one of its bucket
+        open_kinds = kinds[rows["text"].take(kinds).is_valid().to_numpy()]
+    elif len(open_kinds):  # a bucket without a lone run is settled
         alone = np.isin(anchor[open_kinds], anchor[open_kinds[~twice[open_kinds]]])
         open_kinds = open_kinds[alone]
     out = [(ids[twice], first[twice], last[twice], None)]
@@ -160,27 +162,39 @@ def repeated_strings(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.where(F.octet_length("text") >= LENGTH)
     bit = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    counted = texts.select("text").mapInArrow(_anchors, "anchor bigint").groupBy("anchor").count().where("count > 1")
+    counted = (texts.select("text").mapInArrow(_anchors, "anchor bigint, run bigint").groupBy("anchor")
+               .agg(F.count("*").alias("count"), F.min("run").alias("low"), F.max("run").alias("high")).where("count > 1"))
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.bitwiseAND(63).cast("int"))
     words = counted.groupBy(F.shiftright(bit, 6).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.bitwiseAND(63).cast("int"))).alias("bits")).toArrow()
-    known = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-    known[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    shared = docs.sparkSession.sparkContext.broadcast(known)
+        F.bit_or(flag).alias("repeated"), F.coalesce(F.bit_or(F.when(F.col("low") != F.col("high"), flag)), F.lit(0)).alias("mixed")).toArrow()
+    filters = np.zeros((2, 1 << FILTER_BITS - 6), np.uint64)
+    for known, name in zip(filters, ("repeated", "mixed")):
+        known[words["word"].to_numpy()] = words[name].to_numpy().view(np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated, mixed_runs = shared.value
+        sent: set[int] = set()  # equal runs need their text once
+
+        def passes(known: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+            bits = anchor.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+            return (known[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)
+
         for batch in batches:
             text, borders = text_bytes(batch.column(1))
             ids, data = batch.column(0).to_numpy(zero_copy_only=False), text.tobytes()
             for first, last, anchor, run in _runs(text, borders):
-                bits = anchor.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-                chosen = np.flatnonzero(shared.value[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1))
+                chosen = np.flatnonzero(passes(repeated, anchor))
                 first, last, anchor, run = first[chosen], last[chosen], anchor[chosen], run[chosen]
-                with_text = np.zeros(len(run), bool)
-                with_text[np.unique(run, return_index=True)[1]] = True  # once is enough for equal runs
+                strings = [None] * len(run)
+                for i in np.flatnonzero(passes(mixed_runs, anchor)).tolist():
+                    if (kind := int(run[i])) not in sent:
+                        sent.add(kind)
+                        strings[i] = data[first[i]:last[i] + LENGTH]
                 owner = np.searchsorted(borders, first, side="right") - 1
                 yield pa.RecordBatch.from_arrays([
                     pa.array(anchor), pa.array(run), pa.array(ids[owner]), pa.array(first - borders[owner]), pa.array(last - borders[owner]),
-                    pa.array([data[a:b + LENGTH] if keep else None for a, b, keep in zip(first.tolist(), last.tolist(), with_text.tolist())], pa.binary())],
+                    pa.array(strings, pa.binary())],
                     names=["anchor", "run", "id", "first", "last", "text"])
 
     runs = texts.mapInArrow(candidates, "anchor bigint, run bigint, id bigint, first bigint, last bigint, text binary")
