@@ -22,8 +22,15 @@ ISO_INSTANT_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[
 
 
 def parse(text: Column) -> Column:
-    """Text to VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Text to VARIANT; NULL unless the whole text is one JSON value.
+
+    The parser stops after the first value. So the text is parsed as the first
+    element of an array whose second is a hash of the text: whatever follows the value
+    makes the array invalid or puts something else in second place.
+    """
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == mark, F.variant_get(both, "$[0]", "variant"))
 
 
 def as_array(v: Column) -> Column:
@@ -85,11 +92,6 @@ def rounded_integer(v: Column) -> Column:
     return rounded_decimal(v).try_cast("bigint")
 
 
-def integer_text_ok(v: Column) -> Column:
-    """True when a present member converts under :func:`rounded_integer`."""
-    return rounded_integer(v).isNotNull()
-
-
 def instant_text(v: Column) -> Column:
     """An ISO-8601 instant with offset from a JSON string; NULL otherwise.
 

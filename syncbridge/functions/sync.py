@@ -93,8 +93,11 @@ def delivery_order() -> list[Column]:
 
 
 def modified_since(fromtime) -> Column:
-    """Rows modified at or after ``fromtime``; NULL times are excluded."""
-    return F.coalesce(F.col("last_modified_date") >= instant(fromtime), F.lit(False))
+    """Rows modified at or after ``fromtime``, for use as a filter, which excludes NULL times.
+
+    The bare comparison can be pushed down to the scan.
+    """
+    return F.col("last_modified_date") >= instant(fromtime)
 
 
 def sync_lag_seconds() -> Column:

@@ -264,11 +264,6 @@ class FeedReplay:
         return upserts.unionByName(deletes)
 
 
-def merge_properties(old: Column, new: Column) -> Column:
-    """Shallow merge of two ``map<string, variant>``: members of ``new`` win."""
-    return F.map_concat(F.map_filter(old, lambda k, _v: ~F.array_contains(F.map_keys(new), k)), new)
-
-
 def soft_delete(mirror: DataFrame, checked: DataFrame) -> DataFrame:
     """Set ``is_deleted`` on stored rows listed by accepted DELETE requests."""
     hits = delete_ids(checked).select(*KEY).distinct().withColumn("_hit", F.lit(True))

@@ -109,6 +109,8 @@ def greedy_segments(ranked: DataFrame, budget: int, min_chunk: int = MIN_CHUNK)
     n = ranked.count()
     size = max(min_chunk, 2 * budget + 1, math.ceil(n * max(budget, 1) / SUMMARY_ROWS))
     rows = ranked.select("heroku_id", "pos", "weight", "running_weight")
+    if budget == 0:  # every unit weighs at least one, so none fits
+        return ranked.select("heroku_id", "pos", "weight", F.lit(None).cast("long").alias("batch_no"))
     chunk = F.floor((F.col("pos") - 1) / F.lit(size)).cast("long")
     own = rows.withColumn("chunk", chunk).withColumn("own", F.lit(True))
     ahead = rows.where((((F.col("pos") - 1) % size) < budget) & (chunk > 0)) \

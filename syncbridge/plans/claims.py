@@ -81,16 +81,15 @@ def run_claim(spark: SparkSession, folder: str, entity: str, snapshot_path: str,
     """One claim call end to end: write the next snapshot and the JSON batch.
 
     ``entity`` is ``customers``, ``products`` or ``orders``; ``limit`` is the row
-    limit (customers, products) or the order budget. The picked keys are
+    limit (customers, products) or the order budget; without one everything pending
+    is claimed. The picked keys are
     computed once and reused by both writes. Returns the number of delivered rows.
     """
     if entity == "orders":
-        result = _claim_orders(spark, folder, as_of, lease_hours,
-                               order_ops.DEFAULT_BUDGET if limit is None else limit)
+        result = _claim_orders(spark, folder, as_of, lease_hours, limit)
     else:
         spec = CUSTOMERS if entity == "customers" else PRODUCTS
-        result = _claim_flat(spark, folder, spec, as_of, lease_hours,
-                             claim_ops.DEFAULT_LIMIT if limit is None else limit)
+        result = _claim_flat(spark, folder, spec, as_of, lease_hours, limit)
     batch = result.batch.persist()
     write_json_batch(batch, batch_path)
     write_snapshot(result.next_table, snapshot_path)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncbridge.operators import failures as ops
 from syncbridge.plans.common import per_buffer
+from syncbridge.session import checkpoint_root
 from syncbridge.sources.tables import read_buffer, read_table, write_snapshot
 from syncbridge.spec import BUFFERS, FAILURE_BATCHES_TABLE
 
@@ -54,6 +57,30 @@ def run_failure_replay(spark: SparkSession, folder: str, out_folder: str) -> Non
     write_snapshot(quarantine, f"{out_folder}/quarantine")
 
 
+def failure_report_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Refused failure reports as received, with the reason, written by the run that escalates the buffer tables."""
+    out_folder = f"{checkpoint_root(spark).rstrip('/')}/failure-replay-{uuid.uuid4().hex}"
+    run_failure_replay(spark, folder, out_folder)
+    return spark.read.parquet(f"{out_folder}/quarantine").select("batch_seq", "entity", "received_at", "body", "reason")
+
+
+def failed_records_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that end as failed, which no claim delivers again, with their key and the last error reported."""
+    reports = _reports(spark, folder)
+    ids = ops.report_ids(reports)
+    named = ops.report_elements(reports).where("heroku_id is not null").groupBy(F.col("entity").alias("_entity"), "heroku_id").agg(
+        F.count_distinct("batch_seq").alias("n_reports"),
+        F.max_by(F.struct("received_at", "error"), F.struct("batch_seq", "pos")).alias("last"))
+
+    def build(table, spec):
+        failed = ops.escalate_in_order(table, spec, ids).where(F.col("sync_status") == "failed").select("heroku_id")
+        keys = table.select("heroku_id", "shop", F.col(spec.natural_key[1]).cast("string").alias("key_value"))
+        return (keys.join(failed, "heroku_id").join(named.where(F.col("_entity") == spec.entity), "heroku_id", "left")
+                .select("heroku_id", "shop", "key_value", F.coalesce("n_reports", F.lit(0)).alias("n_reports"),
+                        F.col("last.received_at").alias("last_reported_at"), F.col("last.error").alias("last_error")))
+    return per_buffer(spark, folder, build)
+
+
 def failure_unknown_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Named ids that match no row of the reported table."""
     per_row = ops.reports_per_row(ops.report_ids(_reports(spark, folder)))

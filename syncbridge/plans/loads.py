@@ -95,8 +95,9 @@ def load_upsert_outcomes(spark: SparkSession, folder: str) -> DataFrame:
         frames.append(out.select("batch_seq", F.lit(spec.entity).alias("entity"), "n_loaded", "n_inserted",
                                  "n_overwritten"))
     accepted = union_all(frames)
-    every = union_all([checked_requests(spark, folder, s).where("accepted").select("batch_seq") for s in BUFFERS])
-    return every.join(accepted, "batch_seq", "left").select(
+    every = union_all([checked_requests(spark, folder, s).where("accepted")
+                       .select("batch_seq", F.lit(s.entity).alias("entity")) for s in BUFFERS])
+    return every.join(accepted, ["batch_seq", "entity"], "left").select(
         "batch_seq", "entity", F.coalesce("n_loaded", F.lit(0)).alias("n_loaded"),
         F.coalesce("n_inserted", F.lit(0)).cast("long").alias("n_inserted"),
         F.coalesce("n_overwritten", F.lit(0)).cast("long").alias("n_overwritten"))

@@ -249,12 +249,6 @@ def feed_duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
             .select("first_batch_seq", "last_batch_seq", "n_copies", "entity", "method"))
 
 
-def feed_hourly_volume_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests, refusals, records and deletes per entity and UTC hour (batch form)."""
-    from syncbridge.streaming.feed_monitor import hourly_volume
-    return hourly_volume(_feed(spark, folder))
-
-
 # DuckDB statements of the same results, over the tables registered as views.
 _DELETE_REQUESTS = """
 deletes AS (

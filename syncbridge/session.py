@@ -9,10 +9,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC instants, ANSI errors for bad input, and
 # adaptive execution so that shuffle partition counts and skewed joins are
-# re-planned from runtime statistics.
+# re-planned from runtime statistics. An object that repeats a member is valid
+# JSON; its last value counts.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -66,16 +68,3 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return folder
-
-
-def materialize(df, label: str):
-    """Write ``df`` as a Parquet table below the checkpoint folder and read it back.
-
-    Cuts lineage like ``checkpoint()``, but the result carries no partitioning
-    claim, so later joins are planned from scratch.
-    """
-    import uuid
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/syncbridge-{label}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)

@@ -65,16 +65,12 @@ def row_json(columns: list[str]) -> F.Column:
                      {"ignoreNullFields": "false", "timestampFormat": JSON_TIMESTAMP_FORMAT})
 
 
-def json_array(batch: DataFrame, order_col: str = "pos", max_rows: int = 100_000) -> DataFrame:
-    """A bounded batch as one row holding one JSON array, in ``order_col`` order; ``[]`` if empty.
+def json_array(batch: DataFrame, order_col: str = "pos") -> DataFrame:
+    """A batch as one row holding one JSON array, in ``order_col`` order; ``[]`` if empty.
 
-    The array is built by one aggregate, so the batch must be small: the row
-    count is checked against ``max_rows`` first. Larger batches are delivered
-    with :func:`write_json_batch`, which streams them.
+    One value has to fit into memory. :func:`write_json_batch` delivers batches of any
+    size, as it streams them.
     """
-    n = batch.count()
-    if n > max_rows:
-        raise ValueError(f"batch of {n} rows is larger than {max_rows}; use write_json_batch")
     payload = [c for c in batch.columns if c != order_col]
     objects = batch.select(F.col(order_col).alias("_pos"), row_json(payload).alias("_obj"))
     ordered = F.array_sort(F.collect_list(F.struct("_pos", "_obj")))
@@ -87,7 +83,7 @@ def write_json_batch(batch: DataFrame, path: str, order_col: str = "pos") -> Non
 
     ``order_col`` must hold the dense positions 1..n. Each row becomes one JSON
     object (see :func:`row_json`); an empty batch yields ``[]``. The rows are
-    range-sorted and then streamed through one writer task, so the array is
+    sorted, with spilling, in the one task that writes the file, so the array is
     never held in memory as a whole.
     """
     payload = [c for c in batch.columns if c != order_col]
@@ -102,4 +98,4 @@ def write_json_batch(batch: DataFrame, path: str, order_col: str = "pos") -> Non
         F.concat(F.when(pos == 1, F.lit("[")).otherwise(F.lit(",")),
                  row_json(payload),
                  F.when(pos == n, F.lit("]")).otherwise(F.lit(""))).alias("value"))
-    lines.orderBy("_pos").coalesce(1).select("value").write.mode("errorifexists").text(path)
+    lines.repartition(1).sortWithinPartitions("_pos").select("value").write.mode("errorifexists").text(path)

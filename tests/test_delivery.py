@@ -4,10 +4,11 @@ import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from syncbridge.plans import claims, failures
-from syncbridge.sources.tables import json_array, write_json_batch
+from syncbridge.sources.tables import json_array, read_table, write_json_batch
 from tests.compare import assert_same, canon, data_dir
 
 
@@ -65,3 +66,14 @@ def test_failure_stream_restart_applies_each_report_once(spark, scratch):
     got = [(s.entity, r.heroku_id, r.sync_status) for s in BUFFERS for r in tables[s.entity].collect()]
     expected = [(r.entity, r.heroku_id, r.sync_status) for r in failures.failure_report_replay(spark, folder).collect()]
     assert_same(got, expected, "failure stream")
+
+
+@pytest.mark.parametrize("entity, table, everything", [
+    ("customers", "buffer_customers", lambda spark, folder: claims.claim_customers(spark, folder, limit=None)),
+    ("orders", "buffer_orders", lambda spark, folder: claims.claim_orders(spark, folder, budget=None))])
+def test_run_claim_without_a_limit_claims_everything(spark, scratch, entity, table, everything):
+    folder = data_dir("sf0.01")
+    n = claims.run_claim(spark, folder, entity, f"{scratch}/snap", f"{scratch}/batch")
+    assert n == everything(spark, folder).count() > 500
+    assert len(json.loads("".join(line.value for line in spark.read.text(f"{scratch}/batch").collect()))) == n
+    assert spark.read.parquet(f"{scratch}/snap").count() == read_table(spark, folder, table).count()

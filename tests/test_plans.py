@@ -24,3 +24,10 @@ def test_pending_prefilter_and_pruning_reach_the_scan(spark):
     text = plan_text(claims.order_weights(spark, data_dir("sf0.01")))
     assert "PushedFilters: [Or(IsNull(sync_status),In(sync_status" in text
     assert "customer_email" not in text  # the unit plan reads only the key columns
+
+
+def test_a_hot_key_is_dealt_out_by_chunk(spark):
+    from syncbridge.operators.sequences import prior_max
+    rows = spark.range(100).selectExpr("id % 2 as key", "id as seq", "id as value").repartition("key")
+    assert "hashpartitioning(key" in (text := plan_text(prior_max(rows, ["key"], "seq", "value", "prior", 10)))
+    assert ", _chunk" in text.split("REPARTITION_BY_COL")[0]

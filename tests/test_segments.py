@@ -59,3 +59,8 @@ def test_order_batch_plan_on_tables(spark):
     expected = sequential([r.weight for r in ranked], 2000)
     got = {r.pos: r.batch_no for r in claims.order_batch_plan(spark, folder).collect()}
     assert [got[r.pos] for r in ranked] == expected
+
+
+def test_nothing_fits_a_budget_of_zero(spark):
+    ranked = spark.createDataFrame([(1, 1, 2, 2), (2, 2, 1, 3)], "heroku_id long, pos long, weight long, running_weight long")
+    assert [row.batch_no for row in greedy_segments(ranked, 0).collect()] == [None, None]
