@@ -30,7 +30,9 @@ def parse(text: Column) -> Column:
     """
     mark = F.xxhash64(text)
     both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(both, "$[1]", "bigint") == mark, F.variant_get(both, "$[0]", "variant"))
+    # Bound to a variable, the parsed array is used twice and computed once.
+    return F.get(F.transform(F.array(both), lambda pair: F.when(
+        F.try_variant_get(pair, "$[1]", "bigint") == mark, F.variant_get(pair, "$[0]", "variant"))), 0)
 
 
 def as_array(v: Column) -> Column:
