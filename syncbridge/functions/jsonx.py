@@ -78,6 +78,15 @@ def json_text(v: Column) -> Column:
     return F.to_json(v)
 
 
+def plain_text(v: Column) -> Column:
+    """A value as JSON text that spells ``1e2`` and ``100.0`` as ``100``.
+
+    Numbers with an exponent are held as doubles; written and read once more,
+    those from a thousandth to ten million become decimals.
+    """
+    return F.to_json(F.parse_json(F.to_json(v)))
+
+
 def rounded_decimal(v: Column, precision: int = 38, scale: int = 0) -> Column:
     """A JSON number, or a string holding a decimal number, rounded half away from
     zero to ``decimal(precision, scale)``; NULL when it is neither or does not fit."""

@@ -183,7 +183,10 @@ class FeedReplay:
         incoming = self.records.select(
             "entity", "id", F.col("batch_seq").alias("seq"), "pos", "created_date", "last_modified_date",
             "is_deleted", "record", F.lit(False).alias("stored"))
-        versions = stored_versions(mirror).unionByName(incoming)
+        # Stored records that no request names keep their row as it is, unparsed.
+        named = (accepted if include_deletes else self.records).select(*KEY).distinct()
+        self._unnamed = mirror.join(named, KEY, "left_anti").select(*MIRROR_COLUMNS)
+        versions = stored_versions(mirror.join(named, KEY, "left_semi")).unionByName(incoming)
         width = chunk_width(accepted, "batch_seq", chunks) if chunks else chunk_width(accepted, "batch_seq")
         self.width = width
         # Acceptance is decided on narrow rows; the records (the bulk of the
@@ -236,10 +239,11 @@ class FeedReplay:
             out = out.join(last_delete, KEY, "left")
             is_deleted = F.when(F.coalesce(F.col("_del_seq") > F.col("_last.seq"), F.lit(False)), F.lit(True)) \
                 .otherwise(F.col("_last.is_deleted"))
-        return out.select("entity", "id", F.col("_last.created_date").alias("created_date"),
-                          F.col("_last.last_modified_date").alias("last_modified_date"),
-                          F.coalesce(F.col("properties"), F.lit("{}")).alias("properties"),
-                          is_deleted.alias("is_deleted"))
+        named = out.select("entity", "id", F.col("_last.created_date").alias("created_date"),
+                           F.col("_last.last_modified_date").alias("last_modified_date"),
+                           F.coalesce(F.col("properties"), F.lit("{}")).alias("properties"),
+                           is_deleted.alias("is_deleted"))
+        return named.unionByName(self._unnamed)
 
     def changelog(self) -> DataFrame:
         """One entry per insert, applied update or effective delete."""

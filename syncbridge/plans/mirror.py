@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from syncbridge.functions import jsonx as J
 from syncbridge.operators import mirror as ops
 from syncbridge.operators.sequences import prior_max, prior_value
+from syncbridge.session import checkpoint_root
 from syncbridge.sources.tables import read_table, write_snapshot
 from syncbridge.spec import MIRROR_BATCHES_TABLE, MIRROR_RECORDS_TABLE
 
@@ -95,6 +97,60 @@ def run_mirror_replay(spark: SparkSession, folder: str, out_folder: str, include
     write_snapshot(r.checked.where(~F.col("accepted")).drop("_elements", "accepted"), f"{out_folder}/quarantine")
 
 
+def mirror_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Refused feed requests as received, with the reason, written by the run that replays the feed."""
+    out_folder = f"{checkpoint_root(spark).rstrip('/')}/mirror-replay-{uuid.uuid4().hex}"
+    run_mirror_replay(spark, folder, out_folder)
+    return spark.read.parquet(f"{out_folder}/quarantine").select("batch_seq", "entity", "method", "received_at",
+                                                                 "body", "reason")
+
+
+def _references(spark: SparkSession, folder: str) -> DataFrame:
+    """The final mirror with the members that link its tables instead of all properties.
+
+    ``target`` is the account of a contact or opportunity and the contact of a task.
+    """
+    props = J.parse(F.col("properties"))
+    parsed = replay(spark, folder).final().select(*ops.KEY, "is_deleted", props.alias("_p"))
+    target = F.when(F.col("entity").isin("contact", "opportunity"), J.text(J.field(F.col("_p"), "AccountId"))) \
+        .when(F.col("entity") == "task", J.text(J.field(F.col("_p"), "WhoId")))
+    narrow = parsed.select(*ops.KEY, F.coalesce("is_deleted", F.lit(False)).alias("is_deleted"), target.alias("target"),
+                           J.text(J.field(F.col("_p"), "Name")).alias("name"),
+                           J.rounded_decimal(J.field(F.col("_p"), "Amount"), 38, 2).alias("amount"))
+    checkpoint_root(spark)
+    return narrow.checkpoint(eager=True)
+
+
+def account_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per account with its contacts, opportunities, tasks and total opportunity amount."""
+    live = _references(spark, folder).where(~F.col("is_deleted"))
+
+    def of(entity: str) -> DataFrame:
+        return live.where(F.col("entity") == entity)
+
+    # Counted per target before joining, so an account with very many records is one row in each join.
+    per_contact = of("task").groupBy(F.col("target").alias("id")).agg(F.count("*").alias("n"))
+    contacts = of("contact").join(per_contact, "id", "left").groupBy(F.col("target").alias("id")).agg(
+        F.count("*").alias("n_contacts"), F.sum("n").alias("n_tasks"))
+    opportunities = of("opportunity").groupBy(F.col("target").alias("id")).agg(
+        F.count("*").alias("n_opportunities"), F.sum("amount").try_cast("decimal(28,2)").alias("total_amount"))
+    joined = of("account").select("id", "name").join(contacts, "id", "left").join(opportunities, "id", "left")
+    return joined.select("id", "name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                         for c in ("n_contacts", "n_opportunities", "n_tasks")], "total_amount")
+
+
+def mirror_broken_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that point to an account or contact which the mirror lacks or has deleted."""
+    records = _references(spark, folder)
+    known = records.where(F.col("entity").isin("account", "contact")).select(
+        F.col("entity").alias("target_entity"), F.col("id").alias("target"), F.col("is_deleted").alias("target_deleted"))
+    pointing = records.where(~F.col("is_deleted") & F.col("target").isNotNull()).select(
+        *ops.KEY, "target", F.when(F.col("entity") == "task", "contact").otherwise("account").alias("target_entity"))
+    problem = F.when(F.col("target_deleted").isNull(), "missing").when(F.col("target_deleted"), "deleted")
+    return pointing.join(known, ["target_entity", "target"], "left").select(
+        *ops.KEY, F.col("target").alias("target_id"), problem.alias("problem")).where(F.col("problem").isNotNull())
+
+
 def mirror_version_acceptance(spark: SparkSession, folder: str) -> DataFrame:
     """Per record named by the feed: versions received, applied and dropped as stale."""
     r = replay(spark, folder)
@@ -112,7 +168,7 @@ def mirror_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _canonical(props_text) -> F.Column:
-    return F.to_json(J.parse(props_text))
+    return J.plain_text(J.parse(props_text))
 
 
 def mirror_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,11 +238,10 @@ def mirror_envelope_nulled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _value_key(v) -> F.Column:
-    """Comparable text of a JSON value: numbers by value, everything else as canonical JSON."""
-    k = J.kind(v)
-    number = F.coalesce(F.try_variant_get(v, "$", "decimal(38,12)").cast("string"),
-                        F.try_variant_get(v, "$", "double").cast("string"))
-    return F.when(k == "number", F.concat(F.lit("n:"), number)).otherwise(F.concat(F.lit("j:"), F.to_json(v)))
+    """Comparable text of a JSON value; large numbers with an exponent are written out."""
+    text = J.plain_text(v)
+    digits = F.regexp_replace(F.try_variant_get(v, "$", "decimal(38,12)").cast("string"), r"\.?0+$", "")
+    return F.when(text.rlike(r"^-?[0-9.]+E[0-9]+$"), F.coalesce(digits, text)).otherwise(text)
 
 
 def mirror_field_changes(spark: SparkSession, folder: str) -> DataFrame:

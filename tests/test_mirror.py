@@ -2,6 +2,7 @@
 
 import collections
 import datetime as dt
+import decimal
 import json
 
 import pytest
@@ -86,6 +87,71 @@ def test_changelog_and_acceptance_equal_fold(spark, folder, tables):
     assert_same(got, expected, "acceptance")
 
 
+def test_quarantine_holds_refused_requests_as_received(spark, folder, tables):
+    _, feed = tables
+    expected = [(b["batch_seq"], b["body"], reason) for b in feed
+                if (reason := check(b["entity"], b["method"], b["body"])[0])]
+    got = [(r.batch_seq, r.body, r.reason) for r in mirror.mirror_quarantine(spark, folder).collect()]
+    assert_same(got, expected, "quarantine")
+
+
+def test_field_changes_and_snapshot_diff_equal_fold(spark, folder, tables):
+    stored, feed = tables
+    state, changes = {(r["entity"], r["id"]): r for r in stored}, {}
+    final, events = fold(stored, feed)
+    props = {key: json.loads(r["properties"]) for key, r in state.items()}
+    bodies = {}
+    for seq, pos, entity, rid, op, _ in events:
+        if op not in ("insert", "update"):
+            continue
+        if seq not in bodies:
+            bodies = {seq: json.loads(next(b["body"] for b in feed if b["batch_seq"] == seq))}
+        old, new = props.setdefault((entity, rid), {}), bodies[seq][pos]
+        for name in set(new) - {"Id", "LastModifiedDate", "attributes"} if op == "update" else ():
+            if name not in old or canon(old[name]) != canon(new[name]) or isinstance(old[name], str) != isinstance(new[name], str):
+                n, last = changes.get((entity, name), (0, 0))
+                changes[entity, name] = n + 1, max(last, seq)
+        old.update(new)
+    got = [(r.entity, r.key, r.n_changes, r.last_batch_seq) for r in mirror.mirror_field_changes(spark, folder).collect()]
+    assert_same(got, [(*key, *value) for key, value in changes.items()], "field changes")
+
+    def state_of(row):
+        held = row["properties"]
+        return tuple(canon(row[c]) for c in ("created_date", "last_modified_date", "is_deleted")) + (
+            canon(json.loads(held) if isinstance(held, str) else held),)
+
+    expected = [(*key, "inserted" if key not in state else "unchanged" if state_of(state[key]) == state_of(row) else "updated",
+                 row["is_deleted"] is True and (key not in state or state[key]["is_deleted"] is not True))
+                for key, row in final.items()]
+    got = [tuple(r) for r in mirror.mirror_snapshot_diff(spark, folder).select("entity", "id", "change", "newly_deleted").collect()]
+    assert_same(got, expected, "snapshot diff")
+
+
+def test_links_between_mirror_tables(spark, folder, tables):
+    stored, feed = tables
+    final, _ = fold(stored, feed)
+    live = {key: r["properties"] for key, r in final.items() if r["is_deleted"] is not True}
+    broken, contacts, opportunities = [], collections.Counter(), collections.Counter()
+    tasks = collections.Counter()
+    for (entity, rid), props in live.items():
+        kind, member = {"contact": ("account", "AccountId"), "opportunity": ("account", "AccountId"),
+                        "task": ("contact", "WhoId")}.get(entity, (None, None))
+        target = props.get(member)
+        if not isinstance(target, str):
+            continue
+        if (kind, target) not in live:
+            broken.append((entity, rid, target, "deleted" if (kind, target) in final else "missing"))
+        contacts[target] += entity == "contact"
+        opportunities[target] += entity == "opportunity"
+        if entity == "task" and (kind, target) in live:
+            tasks[live[kind, target].get("AccountId")] += 1
+    got = [tuple(r) for r in mirror.mirror_broken_references(spark, folder).collect()]
+    assert_same(got, broken, "broken references")
+    expected = [(rid, contacts[rid], opportunities[rid], tasks[rid]) for entity, rid in live if entity == "account"]
+    got = [(r.id, r.n_contacts, r.n_opportunities, r.n_tasks) for r in mirror.account_overview(spark, folder).collect()]
+    assert_same(got, expected, "accounts")
+
+
 def test_stream_in_small_micro_batches_with_restart(spark, folder, tables, scratch):
     """Split the feed into ordered files, stop half way, resume, and compare with the fold."""
     stored, feed = tables
@@ -138,6 +204,31 @@ def final_of(spark, stored, batches, deletes=True):
     return {(r.entity, r.id): r for r in out.collect()}
 
 
+def test_unnamed_record_keeps_its_text(spark):
+    text = '{"Id": "A",  "v": 1e2}'
+    base = [("A", "account", None, dt.datetime(2024, 1, 1), text, False)]
+    out = final_of(spark, base, [(1, "account", "POST", [rec("B", "2024-01-01T00:00:00Z")])])
+    assert out[("account", "A")].properties == text and len(out) == 2
+
+
+def test_numbers_compare_by_value(spark):
+    texts = ["100", "1e2", "100.0", "1e10", "10000000000", "1e-13", "0", '{"q":1e0}', '{"q":1}', '"1"', "1"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", mirror._value_key(F.parse_json("t")).alias("k"))
+    key = {r.t: r.k for r in rows.collect()}
+    assert key["100"] == key["1e2"] == key["100.0"] and key["1e10"] == key["10000000000"]
+    assert key["1e-13"] != key["0"] and key['{"q":1e0}'] == key['{"q":1}'] and key['"1"'] != key["1"]
+
+
+def test_total_amount_rounds_each_amount(spark, scratch):
+    time = "2024-01-01T00:00:00Z"
+    deals = [rec(str(n), time, AccountId="A", Amount=amount) for n, amount in enumerate([1.005, "2.5", "none", None, True])]
+    _stored(spark, []).write.parquet(f"{scratch}/mirror_records.parquet")
+    _feed(spark, [(1, "account", "POST", [rec("A", time, Name="Shop"), rec("B", time, Name=5)]),
+                  (2, "opportunity", "POST", deals)]).write.parquet(f"{scratch}/mirror_batches.parquet")
+    got = {r.id: (r.name, r.n_opportunities, r.total_amount) for r in mirror.account_overview(spark, scratch).collect()}
+    assert got == {"A": ("Shop", 5, decimal.Decimal("3.51")), "B": (None, 0, None)}
+
+
 def test_recency_guard_cases(spark):
     t1 = "2024-01-01T00:00:00Z"
     base = [("A", "account", None, dt.datetime(2024, 1, 1), json.dumps({"Id": "A", "v": 0}), False)]
