@@ -161,7 +161,8 @@ def stored_versions(mirror: DataFrame) -> DataFrame:
     """The stored mirror rows as the first version of each record."""
     return mirror.select("entity", "id", F.lit(STORED_SEQ).alias("seq"), F.lit(None).cast("int").alias("pos"),
                          "created_date", "last_modified_date", "is_deleted",
-                         J.parse(F.col("properties")).alias("record"), F.lit(True).alias("stored"))
+                         J.parse(F.col("properties")).alias("record"), F.lit(True).alias("stored"),
+                         F.lit(None).cast("timestamp").alias("received_at"))
 
 
 class FeedReplay:
@@ -182,10 +183,10 @@ class FeedReplay:
         self.records = accepted.where(F.col("method") == "POST").drop("method")
         incoming = self.records.select(
             "entity", "id", F.col("batch_seq").alias("seq"), "pos", "created_date", "last_modified_date",
-            "is_deleted", "record", F.lit(False).alias("stored"))
+            "is_deleted", "record", F.lit(False).alias("stored"), "received_at")
         # Stored records that no request names keep their row as it is, unparsed.
         named = (accepted if include_deletes else self.records).select(*KEY).distinct()
-        self._unnamed = mirror.join(named, KEY, "left_anti").select(*MIRROR_COLUMNS)
+        self.unnamed = mirror.join(named, KEY, "left_anti").select(*MIRROR_COLUMNS)
         versions = stored_versions(mirror.join(named, KEY, "left_semi")).unionByName(incoming)
         width = chunk_width(accepted, "batch_seq", chunks) if chunks else chunk_width(accepted, "batch_seq")
         self.width = width
@@ -218,9 +219,8 @@ class FeedReplay:
         return self.versions.where("accepted")
 
     def accepted_records(self) -> DataFrame:
-        """Accepted versions with their records: key, seq, is_first, stored, record."""
-        keys = self.accepted().select(*KEY, "seq", "is_first", "stored")
-        return self._with_records.join(keys, [*KEY, "seq"], "inner")
+        """Accepted versions with their records."""
+        return self._with_records.join(self.accepted(), [*KEY, "seq"], "inner")
 
     def final(self) -> DataFrame:
         """One row per record after the whole replay."""
@@ -243,7 +243,7 @@ class FeedReplay:
                            F.col("_last.last_modified_date").alias("last_modified_date"),
                            F.coalesce(F.col("properties"), F.lit("{}")).alias("properties"),
                            is_deleted.alias("is_deleted"))
-        return named.unionByName(self._unnamed)
+        return named.unionByName(self.unnamed)
 
     def changelog(self) -> DataFrame:
         """One entry per insert, applied update or effective delete."""

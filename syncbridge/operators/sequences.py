@@ -31,7 +31,7 @@ def _chunk(seq_col: str, width: int) -> Column:
     return F.floor(F.col(seq_col) / F.lit(width)).cast("long")
 
 
-def _chunked(df: DataFrame, keys: list[str], seq_col: str, width: int) -> DataFrame:
+def chunked(df: DataFrame, keys: list[str], seq_col: str, width: int) -> DataFrame:
     """Deal rows out by key and chunk. Input dealt out by key alone would satisfy the windows
     below as well, and leave a hot key in one task."""
     return df.withColumn("_chunk", _chunk(seq_col, width)).repartition(*keys, "_chunk")
@@ -41,7 +41,7 @@ def prior_max(df: DataFrame, keys: list[str], seq_col: str, value_col: str, out_
               width: int) -> DataFrame:
     """Add ``out_col``: the greatest non-NULL ``value_col`` among rows of the same key
     with a smaller ``seq_col`` (NULL when there is none). ``seq`` must be unique per key."""
-    with_chunk = _chunked(df, keys, seq_col, width)
+    with_chunk = chunked(df, keys, seq_col, width)
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(seq_col) \
         .rowsBetween(Window.unboundedPreceding, -1)
     local = with_chunk.withColumn("_local_max", F.max(value_col).over(in_chunk))
@@ -57,7 +57,7 @@ def prior_value(df: DataFrame, keys: list[str], seq_col: str, value_col: str, ou
                 width: int, found_col: str) -> DataFrame:
     """Add ``out_col``: ``value_col`` of the row of the same key with the next smaller
     ``seq_col``, and ``found_col``: whether such a row exists."""
-    with_chunk = _chunked(df, keys, seq_col, width)
+    with_chunk = chunked(df, keys, seq_col, width)
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(seq_col)
     local = with_chunk.withColumn("_prev", F.lag(value_col).over(in_chunk)) \
         .withColumn("_prev_found", F.lag(F.lit(True)).over(in_chunk))

@@ -7,6 +7,8 @@ rows; the order claim caps orders plus line items and nests the items.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from syncbridge.functions.sync import DEFAULT_AS_OF, is_pending, modified_since,
 from syncbridge.operators import claim as claim_ops
 from syncbridge.operators import orders as order_ops
 from syncbridge.operators.ordering import rank
-from syncbridge.plans.common import PENDING_SQL, per_buffer
-from syncbridge.sources.tables import (read_buffer, read_lineitems, row_json, write_json_batch,
+from syncbridge.plans.common import PENDING_SQL, per_buffer, union_all
+from syncbridge.session import checkpoint_root
+from syncbridge.sources.tables import (read_buffer, read_lineitems, read_lines, row_json, write_json_batch,
                                        write_snapshot)
 from syncbridge.spec import CUSTOMERS, ORDERS, PRODUCTS, BufferSpec
 
@@ -73,7 +76,7 @@ def claim_batch_json(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, leas
     """The customer batch serialised row by row as delivered: pos, heroku_id, json."""
     batch = claim_customers(spark, folder, as_of, lease_hours, limit)
     payload = [c for c in batch.columns if c != "pos"]
-    return batch.select("pos", "heroku_id", row_json(payload).alias("json"))
+    return batch.select("pos", "heroku_id", row_json(batch, payload).alias("json"))
 
 
 def run_claim(spark: SparkSession, folder: str, entity: str, snapshot_path: str, batch_path: str,
@@ -98,6 +101,19 @@ def run_claim(spark: SparkSession, folder: str, entity: str, snapshot_path: str,
     return n
 
 
+def claim_batch_file(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, lease_hours: float = 0) -> DataFrame:
+    """Everything pending, delivered as one JSON array file per buffer table: the lines of those files.
+
+    The next snapshot of each buffer table is written beside its file.
+    """
+    out = f"{checkpoint_root(spark).rstrip('/')}/claims-{uuid.uuid4().hex}"
+    files = []
+    for entity in ("customers", "products", "orders"):
+        run_claim(spark, folder, entity, f"{out}/{entity}-snapshot", f"{out}/{entity}.json", as_of, lease_hours)
+        files.append(read_lines(spark, f"{out}/{entity}.json").select(F.lit(entity).alias("entity"), "pos", "line"))
+    return union_all(files)
+
+
 def priority_peek(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, lease_hours: float = 0,
                   depth: int = 100) -> DataFrame:
     """The first ``depth`` pending rows of each buffer table in claim order, unmarked."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from syncbridge.functions import jsonx as J
 from syncbridge.operators import mirror as ops
+from syncbridge.operators.history import HISTORY_COLUMNS, history
 from syncbridge.operators.sequences import prior_max, prior_value
 from syncbridge.session import checkpoint_root
 from syncbridge.sources.tables import read_table, write_snapshot
@@ -105,6 +106,18 @@ def mirror_quarantine(spark: SparkSession, folder: str) -> DataFrame:
                                                                  "body", "reason")
 
 
+def run_mirror_history(spark: SparkSession, folder: str, path: str) -> None:
+    """Write every state of every mirror record, partitioned by entity."""
+    write_snapshot(history(replay(spark, folder)), path, partition_by=["entity"])
+
+
+def mirror_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state a CRM record has had and when it was valid, read from the written history table."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/mirror-history-{uuid.uuid4().hex}"
+    run_mirror_history(spark, folder, path)
+    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+
+
 def _references(spark: SparkSession, folder: str) -> DataFrame:
     """The final mirror with the members that link its tables instead of all properties.
 

@@ -9,9 +9,13 @@ retried write is harmless.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType, TimestampType
 
+from syncbridge.operators.ordering import rank
 from syncbridge.session import prepare
 from syncbridge.spec import LINEITEMS_TABLE, BufferSpec
 
@@ -56,13 +60,26 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(path)
 
 
-JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+def value_json(value: Column, kind: DataType) -> Column:
+    """A value as JSON text without blanks: members in column order, NULL as ``null``, times as UTC
+    with an offset, decimals without trailing zeros."""
+    if isinstance(kind, StructType):
+        parts = [F.concat(F.lit(("," if i else "") + json.dumps(f.name) + ":"), value_json(value[f.name], f.dataType))
+                 for i, f in enumerate(kind.fields)]
+        text = F.when(value.isNotNull(), F.concat(F.lit("{"), *parts, F.lit("}")))
+    elif isinstance(kind, ArrayType):
+        items = F.transform(value, lambda item: value_json(item, kind.elementType))
+        text = F.concat(F.lit("["), F.array_join(items, ","), F.lit("]"))
+    else:
+        if isinstance(kind, TimestampType):
+            value = F.concat(F.translate(value.cast("string"), " ", "T"), F.lit("+00:00"))
+        text = F.to_json(value.cast("variant"))
+    return F.coalesce(text, F.lit("null"))
 
 
-def row_json(columns: list[str]) -> F.Column:
-    """One row as a JSON object: NULL written as ``null``, times with an offset."""
-    return F.to_json(F.struct(*[F.col(c) for c in columns]),
-                     {"ignoreNullFields": "false", "timestampFormat": JSON_TIMESTAMP_FORMAT})
+def row_json(rows: DataFrame, columns: list[str]) -> Column:
+    """The named columns of each row as one JSON object (see :func:`value_json`)."""
+    return value_json(F.struct(*columns), rows.select(*columns).schema)
 
 
 def json_array(batch: DataFrame, order_col: str = "pos") -> DataFrame:
@@ -72,7 +89,7 @@ def json_array(batch: DataFrame, order_col: str = "pos") -> DataFrame:
     size, as it streams them.
     """
     payload = [c for c in batch.columns if c != order_col]
-    objects = batch.select(F.col(order_col).alias("_pos"), row_json(payload).alias("_obj"))
+    objects = batch.select(F.col(order_col).alias("_pos"), row_json(batch, payload).alias("_obj"))
     ordered = F.array_sort(F.collect_list(F.struct("_pos", "_obj")))
     return objects.agg(F.concat(F.lit("["), F.array_join(F.transform(ordered, lambda s: s["_obj"]), ","),
                                 F.lit("]")).alias("json"))
@@ -95,7 +112,15 @@ def write_json_batch(batch: DataFrame, path: str, order_col: str = "pos") -> Non
     pos = F.col(order_col)
     lines = batch.select(
         pos.alias("_pos"),
-        F.concat(F.when(pos == 1, F.lit("[")).otherwise(F.lit(",")),
-                 row_json(payload),
-                 F.when(pos == n, F.lit("]")).otherwise(F.lit(""))).alias("value"))
+        F.concat(F.when(pos == 1, F.lit("[")).otherwise(F.lit("")),
+                 row_json(batch, payload),
+                 F.when(pos == n, F.lit("]")).otherwise(F.lit(","))).alias("value"))
     lines.repartition(1).sortWithinPartitions("_pos").select("value").write.mode("errorifexists").text(path)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a delivered file (see :func:`write_json_batch`) with their place ``pos``, from 1."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"))
+    return rank(lines, [F.col("_block"), F.col("_row")]).select("pos", "line")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from syncbridge.plans import claims, failures
-from syncbridge.sources.tables import json_array, read_table, write_json_batch
+from syncbridge.sources.tables import json_array, read_table, row_json, write_json_batch
 from tests.compare import assert_same, canon, data_dir
 
 
@@ -77,3 +77,29 @@ def test_run_claim_without_a_limit_claims_everything(spark, scratch, entity, tab
     assert n == everything(spark, folder).count() > 500
     assert len(json.loads("".join(line.value for line in spark.read.text(f"{scratch}/batch").collect()))) == n
     assert spark.read.parquet(f"{scratch}/snap").count() == read_table(spark, folder, table).count()
+
+
+def test_claim_files_hold_every_pending_record_line_by_line(spark):
+    folder = data_dir("sf0.01")
+    lines = {}
+    for r in claims.claim_batch_file(spark, folder).orderBy("entity", "pos").collect():
+        lines.setdefault(r.entity, []).append(r.line)
+    batches = {"customers": claims.claim_customers(spark, folder, limit=None),
+               "products": claims.claim_products(spark, folder, limit=None),
+               "orders": claims.claim_orders(spark, folder, budget=None)}
+    for entity, batch in batches.items():
+        rows = batch.orderBy("pos").collect()
+        records = json.loads("\n".join(lines[entity]), parse_float=str)
+        assert len(lines[entity]) == len(records) == len(rows)
+        assert [r["heroku_id"] for r in records] == [r.heroku_id for r in rows]
+        assert list(records[0]) == [c for c in batch.columns if c != "pos"]
+        assert all(line.endswith(",") for line in lines[entity][:-1]) and lines[entity][-1].endswith("}]")
+
+
+def test_record_text_is_exact(spark):
+    rows = spark.sql("""select 1 pos, timestamp'2024-03-01 08:05:09.120' t, timestamp'2024-03-01 08:05:00' whole,
+        12.50bd d, 100.00bd z, 'a "b" \\\\ é/\n' s, cast(null as string) n, array(named_struct('b', 1, 'a', 0.10bd), null) l,
+        cast(null as struct<x: int>) o, array() e""")
+    text = rows.select(row_json(rows, [c for c in rows.columns if c != "pos"]).alias("j")).first().j
+    assert text == ('{"t":"2024-03-01T08:05:09.12+00:00","whole":"2024-03-01T08:05:00+00:00","d":12.5,"z":100,'
+                    '"s":"a \\"b\\" \\\\ é/\\n","n":null,"l":[{"b":1,"a":0.1},null],"o":null,"e":[]}')

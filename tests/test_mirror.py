@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from syncbridge.operators import mirror as ops
+from syncbridge.operators.history import history
 from syncbridge.plans import mirror
 from tests.compare import assert_same, canon, data_dir
 from tests.feed_fold import check, fold
@@ -95,6 +96,40 @@ def test_quarantine_holds_refused_requests_as_received(spark, folder, tables):
     assert_same(got, expected, "quarantine")
 
 
+def expected_history(stored, feed):
+    """The states of every record from applying one request at a time."""
+    states = {key: [(None, None, row)] for key, row in fold(stored, [])[0].items()}
+    mirror_now = stored
+    for b in sorted(feed, key=lambda r: r["batch_seq"]):
+        after, events = fold(mirror_now, [b])
+        for key in {(e, i) for _, _, e, i, op, _ in events if op != "stale"}:
+            states.setdefault(key, []).append((b["batch_seq"], b["received_at"], after[key]))
+        if events:
+            mirror_now = [{"entity": e, "id": i, **row, "properties": json.dumps(row["properties"])}
+                          for (e, i), row in after.items()]
+    return [(*key, n, seq, canon(begin), canon(seen[n][1]) if n < len(seen) else None, canon(row["created_date"]),
+             canon(row["last_modified_date"]), canon(row["properties"]), row["is_deleted"])
+            for key, seen in states.items() for n, (seq, begin, row) in enumerate(seen, 1)]
+
+
+def history_rows(df):
+    return [(r.entity, r.id, r.version, r.batch_seq, canon(r.valid_from), canon(r.valid_to), canon(r.created_date),
+             canon(r.last_modified_date), canon(json.loads(r.properties)), r.is_deleted) for r in df.collect()]
+
+
+def test_history_equals_fold(spark):
+    folder = data_dir("sf0.001")
+    expected = expected_history(read_rows(folder, "mirror_records"), read_rows(folder, "mirror_batches"))
+    assert_same(history_rows(mirror.mirror_history(spark, folder)), expected, "history")
+
+
+def test_history_ends_in_the_replayed_mirror(spark, folder, tables):
+    stored, feed = tables
+    expected, _ = fold(stored, feed)
+    last = mirror.mirror_history(spark, folder).where("valid_to is null")
+    assert_same(spark_mirror(last), mirror_rows(expected), "last states")
+
+
 def test_field_changes_and_snapshot_diff_equal_fold(spark, folder, tables):
     stored, feed = tables
     state, changes = {(r["entity"], r["id"]): r for r in stored}, {}
@@ -229,6 +264,18 @@ def test_total_amount_rounds_each_amount(spark, scratch):
     assert got == {"A": ("Shop", 5, decimal.Decimal("3.51")), "B": (None, 0, None)}
 
 
+def test_history_of_a_record_over_many_chunks(spark):
+    batches = [(seq, "account", "DELETE", ["A", "A", "unknown"]) if seq % 5 == 0 else
+               (seq, "account", "POST", [rec("A", f"2024-01-01T00:{seq:02d}:00Z", **{f"f{seq % 3}": None if seq % 4 else seq})])
+               for seq in range(1, 40)]
+    stored = [("A", "account", None, dt.datetime(2024, 1, 1), '{"Id": "A", "kept": 1e2}', None)]
+    feed = _feed(spark, batches)
+    rows = [{**r.asDict()} for r in feed.collect()]
+    held = [dict(zip(("id", "entity", "created_date", "last_modified_date", "properties", "is_deleted"), r)) for r in stored]
+    got = history(ops.FeedReplay(_stored(spark, stored), feed), chunk_requests=4)
+    assert_same(history_rows(got), expected_history(held, rows), "history")
+
+
 def test_recency_guard_cases(spark):
     t1 = "2024-01-01T00:00:00Z"
     base = [("A", "account", None, dt.datetime(2024, 1, 1), json.dumps({"Id": "A", "v": 0}), False)]
