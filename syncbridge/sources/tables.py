@@ -1,7 +1,6 @@
 """Table access at the edges of every job.
 
-Tables are Parquet datasets named ``<folder>/<table>.parquet``; a folder plays
-the part of one environment (production or sandbox). Snapshots are immutable:
+Tables are Parquet datasets named ``<folder>/<table>.parquet``. Snapshots are immutable:
 an update writes the next snapshot to a new directory instead of changing
 files in place, so readers of the previous snapshot are never disturbed and a
 retried write is harmless.

@@ -33,6 +33,12 @@ BY_ENTITY = {spec.entity: spec for spec in BUFFERS}
 
 LINEITEMS_TABLE = "buffer_lineitems"
 
+
+def sandbox_table(name: str) -> str:
+    """The sandbox's copy of a table."""
+    return "sandbox_" + name.removeprefix("buffer_")
+
+
 # Order columns that define one claim unit: pending order rows equal in all of
 # them (NULL equal to NULL) are weighed and claimed together.
 ORDER_UNIT_COLUMNS = ("last_modified_date", "id", "sync_status", "last_synced_date",
