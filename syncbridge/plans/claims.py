@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncbridge.functions.sync import DEFAULT_AS_OF, is_pending, modified_since, priority_order
+from syncbridge.functions.sync import DEFAULT_AS_OF, is_pending, modified_since, pending_rows, priority_order
 from syncbridge.operators import claim as claim_ops
 from syncbridge.operators import orders as order_ops
 from syncbridge.operators.ordering import rank
@@ -119,7 +119,7 @@ def priority_peek(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, lease_h
     """The first ``depth`` pending rows of each buffer table in claim order, unmarked."""
     def build(table: DataFrame, spec: BufferSpec) -> DataFrame:
         order = order_ops.unit_order() if spec is ORDERS else priority_order(spec)
-        head = table.where(is_pending(as_of, lease_hours)).orderBy(*order).limit(depth)
+        head = pending_rows(table, as_of, lease_hours).orderBy(*order).limit(depth)
         placed = rank(head, order, "pos", known_max_rows=depth)
         return placed.select(F.col("pos").cast("int").alias("pos"), "heroku_id", "sync_status",
                              "last_modified_date")
@@ -140,7 +140,7 @@ def pending_records(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
     """Every pending buffer row with its place in claim priority order (whole queue)."""
     def build(table: DataFrame, spec: BufferSpec) -> DataFrame:
         order = order_ops.unit_order() if spec is ORDERS else priority_order(spec)
-        rows = table.where(is_pending(as_of, lease_hours)) \
+        rows = pending_rows(table, as_of, lease_hours) \
             .select("heroku_id", "sync_status", "last_modified_date", *[
                 c for c in spec.tie_break if c != "heroku_id"])
         placed = rank(rows, order, "pos")
