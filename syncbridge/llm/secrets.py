@@ -24,9 +24,14 @@ WINDOW = 20
 # random hexadecimal digits come to about 3.4, random letters and digits to about 4.
 HEX_LIMIT, MIXED_LIMIT = 3.0, 3.8
 # Strings that look random but are no secrets: UUIDs, dates and numbers with
-# separators, paths, words joined by hyphens or underscores, and published sample keys.
+# separators, words joined by hyphens or underscores, and published sample keys.
 ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[0-9+/_=-]+$|^[A-Za-z+/_=-]+$"
-           r"|^/?([a-z0-9.]{1,15}/){2,}|^([a-z]+[_-]){2,}[a-z0-9]+$|example|sample|placeholder")
+           r"|^([a-z]+[_-]){2,}[a-z0-9]+$|example|sample|placeholder")
+# A path looks random as a whole, so its long parts are judged one by one. A key in
+# base64 can look like a path; it changes between small letters and others much more often.
+PATH = r"(?i)^/?([a-z0-9.]{1,15}/){2,}"
+CHANGE = r"[a-z](?=[A-Z0-9])|[A-Z0-9](?=[a-z])"
+KEY_CHANGES = 0.25
 
 SPAN = "array<struct<start:bigint,place:int,end:bigint,kind:string>>"
 
@@ -78,8 +83,14 @@ def window_entropy(string: Column, window: int = WINDOW) -> Column:
 
 
 def _random(string: Column) -> Column:
-    limit = F.when(string.rlike("^[0-9a-f]+$") | string.rlike("^[0-9A-F]+$"), HEX_LIMIT).otherwise(MIXED_LIMIT)
-    return F.when(string.rlike(ALLOWED), False).otherwise(window_entropy(string) >= limit)
+    def judged(part: Column) -> Column:
+        limit = F.when(part.rlike("^[0-9a-f]+$") | part.rlike("^[0-9A-F]+$"), HEX_LIMIT).otherwise(MIXED_LIMIT)
+        return F.when(part.rlike(ALLOWED), False).otherwise(window_entropy(part) >= limit)
+
+    whole = F.array(string)
+    long_parts = F.filter(F.split(string, "/"), lambda part: F.length(part) >= WINDOW)
+    like_a_key = F.regexp_count(string, F.lit(CHANGE)) >= KEY_CHANGES * F.length(string)
+    return F.exists(F.when(~string.rlike(PATH), whole).when(like_a_key, F.concat(long_parts, whole)).otherwise(long_parts), judged)
 
 
 def secret_spans(docs: DataFrame, *, text_col: str = "text", into: str = "secret_spans") -> DataFrame:
