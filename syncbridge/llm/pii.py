@@ -32,8 +32,9 @@ PROPOSALS = {
     "local_phone": re.compile(r"(?<![0-9A-Za-z+.-])\(?[0-9]{2,5}\)?(?:[\x20/.-]{1,2}[0-9]{2,8}){1,4}(?![0-9A-Za-z])"),
     "identity": re.compile(r"(?<![0-9A-Za-z-])[0-9]{3}[\x20-][0-9]{2}[\x20-][0-9]{4}(?![0-9A-Za-z-])"),
     "account": re.compile(r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![0-9A-Za-z])"),
-    "hidden_email": re.compile(r"[A-Za-z0-9._%+-]{1,64}\x20?(?:\(at\)|\[at\]|\x20at\x20)\x20?[A-Za-z0-9-]{1,63}"
-                               r"(?:\x20?(?:\.|\(dot\)|\[dot\]|\x20dot\x20)\x20?[A-Za-z]{2,63})+"),
+    # From behind the name on. Spaces follow all of the dots or none, so that the next sentence stays out.
+    "hidden_email": re.compile(r"(?<=[A-Za-z0-9._%+-])\x20?(?:\(at\)|\[at\]|\x20at\x20)\x20?[A-Za-z0-9-]{1,63}"
+                               r"(?:(?:\x20?(?:\.|(?:\(dot\)|\[dot\]|\x20dot\x20)\x20?)[A-Za-z]{2,63})+|(?:\x20?\.\x20[A-Za-z]{2,63})+)"),
 }
 NAMES = tuple(PROPOSALS)
 HINTS = re.compile(r"(?:phone|tel|call|mobile|cell|fax|contact|ssn|social|passport|iban|account|bank|mail|write|reach)\W*(?:\w+\W+)?$", re.I)
@@ -53,18 +54,24 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
+def _addresses(text: str, domain: re.Pattern) -> list[tuple[int, int]]:
+    """Spans of a name and the domain behind it; searching for the domain first keeps long texts cheap."""
+    spans, free = [], 0
+    for match in domain.finditer(text):
+        start = match.start()
+        while start > free and text[start - 1] in EMAIL_NAME:
+            start -= 1
+        if start < match.start():
+            spans.append((start, match.end()))
+            free = match.end()
+    return spans
+
+
 def known_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans of the kinds with a settled shape, by kind and start; matches that fail a check are passed over."""
     spans = []
     if "@" in text:
-        free = 0
-        for match in EMAIL_DOMAIN.finditer(text):
-            start = match.start()
-            while start > free and text[start - 1] in EMAIL_NAME:
-                start -= 1
-            if start < match.start():
-                spans.append(("email", start, match.end()))
-                free = match.end()
+        spans += [("email", *span) for span in _addresses(text, EMAIL_DOMAIN)]
     for match in IP.finditer(text):
         if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in match.group().split(".")):
             spans.append(("ip", match.start(), match.end()))
@@ -79,9 +86,8 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
 
 def proposals(text: str) -> list[tuple[str, int, int]]:
     """Every span that may be personal data; the kinds may overlap each other."""
-    return [(kind, match.start(), match.end()) for kind, pattern in PROPOSALS.items()
-            if kind != "hidden_email" or "at)" in text or "at]" in text or " dot " in text
-            for match in pattern.finditer(text)]
+    return [(kind, *span) for kind, pattern in PROPOSALS.items()
+            for span in (_addresses(text, pattern) if kind == "hidden_email" else map(re.Match.span, pattern.finditer(text)))]
 
 
 def features(text: str, kind: str, start: int, end: int) -> list[float]:
@@ -95,6 +101,7 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
         remainder = int("".join(str(int(c, 36)) for c in packed[4:] + packed[:4])) % 97
     return [NAMES.index(kind), len(digits), len(groups), max(map(len, groups), default=0), len(groups[-1]) if groups else 0,
             "(" in span, "." in span, "/" in span, "-" in span, " " in span, span.count("dot"), remainder == 1,
+            "[" in span, ". " in span, " at " in span,
             bool(HINTS.search(before)), bool(OTHER_NUMBERS.search(before)), 1900 <= int((groups or ["0"])[0][:9]) <= 2100]
 
 
@@ -112,18 +119,22 @@ def examples(count: int = EXAMPLES, seed: int = 7) -> list[tuple[str, str, int,
         body = number(18)
         return f"DE{98 - int(body + '131400') % 97:02d}{body}"
 
+    def hidden() -> str:
+        at, dot = draw.choice((" (at) ", "(at)", "[at]", " at ")), draw.choice((".", " dot ", " (dot) ", "(dot)", "[dot]"))
+        return f"{word()}{at}{word()}{dot}{draw.choice(('com', 'org', 'net'))}"
+
     personal = {
         "Call ": lambda: f"({number(3)}) {number(3)}-{number(4)}", "Phone: ": lambda: f"{number(3)}-{number(3)}-{number(4)}",
         "Tel. ": lambda: f"0{number(2)}/{number(7)}", "mobile ": lambda: f"0{number(3)} {number(3)} {number(4)}",
         "SSN ": lambda: f"{number(3)}-{number(2)}-{number(4)}", "account ": iban,
-        "mail ": lambda: f"{word()}.{word()} (at) {word()}.com", "write to ": lambda: f"{word()} at {word()} dot org"}
+        "mail ": lambda: f"{word()}.{word()} (at) {word()}.com", "write to ": hidden}
     others = {
         "order ": lambda: f"{number(3)}-{number(3)}-{number(4)}", "invoice no. ": lambda: f"{number(3)}-{number(2)}-{number(4)}",
         "on ": lambda: f"20{number(2)}-0{draw.randint(1, 9)}-1{number(1)}", "since ": lambda: f"1{number(1)}.0{draw.randint(1, 9)}.19{number(2)}",
         "version ": lambda: f"{number(2)}.{number(2)}.{number(3)}", "between ": lambda: f"19{number(2)}-20{number(2)}",
         "ISBN ": lambda: f"978-{number(2)}-{number(5)}-{number(2)}", "price ": lambda: f"{number(3)}.{number(2)}",
         "part ": lambda: f"AB{number(2)} {number(4)} {number(4)}", "table ": lambda: " ".join(number(draw.randint(2, 4)) for _ in range(4)),
-        "look ": lambda: f"{word()} at {word()}. {word()}"}
+        "look ": lambda: f"{word()} at {word()}{draw.choice(('. ' + word(), '. ' + word().title(), '.com'))}"}
     found = []
     while len(found) < count:
         label = draw.random() < 0.5
