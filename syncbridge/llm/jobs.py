@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncbridge.llm import (bpe, licenses, mixing, neardup, neighbours, pages, pii, repetition, secrets,
-                            substrings)
+from syncbridge.llm import (bpe, lexical, licenses, mixing, neardup, neighbours, pages, pii, repetition, secrets,
+                            substrings, vector_links)
 from syncbridge.session import prepare
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -73,3 +73,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return pages.main_texts(_table(spark, folder, "pages"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which vectors are near copies of each other, and which one of each group stays."""
+    return vector_links.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return lexical.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
