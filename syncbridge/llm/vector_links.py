@@ -31,7 +31,7 @@ MOST_SPLITS = 14
 SAMPLE_VECTORS = 4_096
 # One unit of length in rotated vectors. Sums of squares stay far below 2**53.
 SCALE = 65_536
-STRIP = 256
+STRIP, STRIP_LENGTH = 256, 2_048
 PAIRS_AT_A_TIME = 65_536
 
 
@@ -103,25 +103,28 @@ def links_between(units: np.ndarray, copies: np.ndarray, left: np.ndarray, right
     turned = rotated(units)
     limit = budget(threshold, turned.shape[1])
     parts = turned.reshape(len(units), SUBSPACES, -1)
-    own = parts[:, subspace]
-    squares = np.einsum("ij,ij->i", own, own)
+    # Single precision finds all pairs within a slightly larger budget, in tiles that stay in the processor's cache.
+    own = (parts[:, subspace] / np.sqrt(limit)).astype(np.float32)
+    squares, ones = np.einsum("ij,ij->i", own, own)[:, None], np.ones((len(own), 1), np.float32)
+    near_limit = np.float32(1 + 1e-5 * (1 + squares.max()))
+    rows_of, columns_of = np.hstack([-2 * own, squares, ones])[left], np.ascontiguousarray(np.hstack([own, ones, squares])[right].T)
     counts, root = np.zeros(len(units), np.int64), np.arange(len(units))
     itself = left is right
-    for start in range(0, len(left), STRIP):
-        rows = left[start:start + STRIP]
-        others = right[start:] if itself else right
-        apart = squares[rows][:, None] + squares[others] - 2 * (own[rows] @ own[others].T)
-        i, j = np.nonzero(apart <= limit)
+    for start, begin in ((start, begin) for start in range(0, len(left), STRIP)
+                         for begin in range(start // STRIP_LENGTH * STRIP_LENGTH if itself else 0, len(right), STRIP_LENGTH)):
+        found = np.flatnonzero(rows_of[start:start + STRIP] @ columns_of[:, begin:begin + STRIP_LENGTH] <= near_limit)
+        i, j = np.divmod(found, min(STRIP_LENGTH, len(right) - begin))
+        i, j = i + start, j + begin
         if itself:
             i, j = i[j > i], j[j > i]
         for at in range(0, len(i), PAIRS_AT_A_TIME):
-            a, b = rows[i[at:at + PAIRS_AT_A_TIME]], others[j[at:at + PAIRS_AT_A_TIME]]
+            a, b = left[i[at:at + PAIRS_AT_A_TIME]], right[j[at:at + PAIRS_AT_A_TIME]]
             near = np.einsum("ij,ij->i", units[a], units[b]) >= threshold
             a, b = a[near], b[near]
-            if subspace:
-                before = parts[a, :subspace] - parts[b, :subspace]
-                first = (np.einsum("ijk,ijk->ij", before, before) > limit).all(axis=1)
-                a, b = a[first], b[first]
+            apart = parts[a, :subspace + 1] - parts[b, :subspace + 1]
+            within = np.einsum("ijk,ijk->ij", apart, apart) <= limit
+            first = within[:, subspace] & ~within[:, :subspace].any(axis=1)
+            a, b = a[first], b[first]
             np.add.at(counts, a, copies[b])
             np.add.at(counts, b, copies[a])
             root = merged(root, a, b)
