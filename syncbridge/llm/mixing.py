@@ -33,11 +33,16 @@ def text_domain(text: Column) -> Column:
 def shares(leaves: DataFrame, budget: Column, weights: dict[tuple[str, ...], float], levels: tuple[str, ...]) -> DataFrame:
     """Add ``granted``, the tokens each leaf may use, to rows of the levels and ``capacity``.
 
-    ``weights`` gives a node's weight by its path from the root; others weigh 1.
+    ``weights`` gives a node's weight by its path from the root; others weigh 1. A node
+    of weight 0 and all below it get nothing, and what it could hold passes to its siblings.
     Among siblings ordered by capacity per weight, the first ones fill up and the
     rest share what remains, so one ordered window per level finds every share.
     """
     spark = leaves.sparkSession
+    unused = [reduce(lambda a, b: a & b, (F.col(name).eqNullSafe(F.lit(value)) for name, value in zip(levels, names)))
+              for names, weight in weights.items() if weight == 0]
+    if unused:
+        leaves = leaves.withColumn("capacity", F.when(reduce(lambda a, b: a | b, unused), 0).otherwise(F.col("capacity")))
     granted = None
     for depth in range(1, len(levels) + 1):
         path, parent = list(levels[:depth]), list(levels[:depth - 1])
@@ -62,7 +67,7 @@ def shares(leaves: DataFrame, budget: Column, weights: dict[tuple[str, ...], flo
         rate = F.when(F.sum("weight").over(after) > 0, F.greatest(left, F.lit(0.0)) / F.sum("weight").over(after)).otherwise(0.0)
         filled = nodes.withColumn("rate", rate).withColumn("full", F.col("capacity") <= F.col("rate") * F.col("weight"))
         # All siblings that don't fill up have the rate of the first of them.
-        common = F.min(F.when(~F.col("full"), F.struct(F.col("capacity") / F.col("weight"), "rate"))).over(siblings)["rate"]
+        common = F.min(F.when(~F.col("full"), F.struct(F.try_divide("capacity", "weight"), "rate"))).over(siblings)["rate"]
         granted = filled.withColumn("granted", F.when(F.col("full"), F.col("capacity")).when(
             F.col("weight") > 0, F.least(F.col("capacity"), common * F.col("weight"))).otherwise(0.0)).select(*path, "capacity", "granted")
     return granted
