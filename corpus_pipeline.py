@@ -2,12 +2,15 @@
 
 Each stage works on what the one before kept. Between stages the documents are
 written as Parquet and read again.
+
+Null texts count as empty; both have no words, so the first stage drops them. A null source or
+language is a group of its own. Equal rows are one document after the second stage. Other
+columns are kept until the last stage, and an empty table passes through all stages.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +30,13 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id stays."""
+    """Of each group of near copies the document with the smallest id stays, and of equal rows one.
+
+    Rows are already dealt by id when equal ones are dropped, so that texts are shuffled once.
+    """
     prepare(spark)
     copies = neardup.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).distinct()
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -62,14 +68,23 @@ STAGES = [
 ]
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of a folder."""
-    work = f"{checkpoint_root(prepare(spark)).rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    """Apply all stages to the documents of a folder.
 
-    def stage(docs: DataFrame, step) -> DataFrame:
-        name, function = step
+    What a stage has written is removed once the next one has read it; the result stays.
+    """
+    work = f"{checkpoint_root(prepare(spark)).rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    docs, written = spark.read.parquet(f"{folder}/documents.parquet"), None
+    for name, function in STAGES:
         path = f"{work}/{name.replace(' ', '-')}"
         function(spark, docs, folder).write.parquet(path)
-        return spark.read.parquet(path)
-
-    return reduce(stage, STAGES, spark.read.parquet(f"{folder}/documents.parquet"))
+        docs = spark.read.parquet(path)
+        if written:
+            _remove(spark, written)
+        written = path
+    return docs
