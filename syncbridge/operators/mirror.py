@@ -23,6 +23,8 @@ Both are computed with per-record scans that stay balanced under hot records
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -170,10 +172,12 @@ class FeedReplay:
 
     ``include_deletes`` chooses whether DELETE requests apply; ``before`` keeps
     only requests received before that instant. All members are lazy
-    DataFrames built on the same annotated versions.
+    DataFrames built on the same annotated versions. ``mirror`` may be a function
+    that gets the keys the requests name and returns the stored records with them;
+    then :meth:`final` holds only these records.
     """
 
-    def __init__(self, mirror: DataFrame, batches: DataFrame, include_deletes: bool = True,
+    def __init__(self, mirror: DataFrame | Callable[[DataFrame], DataFrame], batches: DataFrame, include_deletes: bool = True,
                  before=None, chunks: int | None = None):
         if before is not None:
             from syncbridge.functions.sync import instant
@@ -186,6 +190,8 @@ class FeedReplay:
             "is_deleted", "record", F.lit(False).alias("stored"), "received_at")
         # Stored records that no request names keep their row as it is, unparsed.
         named = (accepted if include_deletes else self.records).select(*KEY).distinct()
+        if callable(mirror):
+            mirror = mirror(named)
         self.unnamed = mirror.join(named, KEY, "left_anti").select(*MIRROR_COLUMNS)
         versions = stored_versions(mirror.join(named, KEY, "left_semi")).unionByName(incoming)
         width = chunk_width(accepted, "batch_seq", chunks) if chunks else chunk_width(accepted, "batch_seq")

@@ -66,7 +66,7 @@ def failure_report_stream(spark: SparkSession, folder: str, state_root: str | No
     schema = read_table(spark, folder, FAILURE_BATCHES_TABLE).schema
     _await(buffer_streams.start_failure_stream(spark, stream_path(spark, folder, FAILURE_BATCHES_TABLE), schema,
                                                initial, root, max_files_per_trigger=max_files_per_trigger))
-    tables = buffer_streams.current_tables(spark, root, initial)
+    tables = buffer_streams.escalated_tables(spark, root, initial)
     return union_all([tables[s.entity].select(F.lit(s.entity).alias("entity"), "heroku_id", "sync_status")
                       for s in BUFFERS])
 

@@ -1,10 +1,12 @@
 """Keep the buffer tables current from the failure-report and load-request feeds.
 
-Both feeds change all three buffer tables. Micro-batch ``N`` reads each
-table's snapshot from micro-batch ``N-1`` and writes snapshot ``N``; a replayed
-micro-batch rewrites its own snapshot from the same input, so a report is
-never applied twice (a second application would turn ``retry`` into
-``failed``).
+The status a row ends in depends only on how many reports named it. So the failure
+stream keeps these numbers in a keyed table: a micro-batch adds to the rows it
+names, and the buffer tables are joined with them on reading. A load request replaces whole
+rows by natural key. There, micro-batch ``N`` reads each table's snapshot from
+micro-batch ``N-1`` and writes snapshot ``N``. Either way a replayed micro-batch writes its own
+output again from the same input, so a report is never applied twice (a second
+application would turn ``retry`` into ``failed``).
 """
 
 from __future__ import annotations
@@ -14,9 +16,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructType
 
 from syncbridge.operators import failures as failure_ops
 from syncbridge.operators import loads as load_ops
+from syncbridge.sources.keyed import KeyedTable
 from syncbridge.spec import BUFFERS, BY_ENTITY, BufferSpec
 from syncbridge.streaming import snapshots
 
@@ -32,6 +36,14 @@ def _start(spark: SparkSession, feed_path: str, schema, state_root: str, apply:
     return writer.start()
 
 
+COUNT_KEY = ["entity", "heroku_id"]
+COUNTS = StructType().add("entity", StringType()).add("heroku_id", LongType()).add("n_reports", LongType())
+
+
+def _report_counts(spark: SparkSession, state_root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{state_root}/report_counts", COUNT_KEY, COUNTS)
+
+
 def table_root(state_root: str, spec: BufferSpec) -> str:
     return f"{state_root}/{spec.table}"
 
@@ -39,22 +51,36 @@ def table_root(state_root: str, spec: BufferSpec) -> str:
 def start_failure_stream(spark: SparkSession, feed_path: str, schema, initial: dict[str, DataFrame],
                          state_root: str, available_now: bool = True,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Escalate buffer rows from failure reports read as a stream.
+    """Count the failure reports that name each buffer row, read as a stream.
 
-    ``initial`` maps each buffer entity to its table before the first report.
+    ``initial`` maps each buffer entity to its table, which is only read by
+    :func:`escalated_tables`. ``state_root/quarantine/<epoch>`` holds the refused reports with their reason.
     """
+    counts = _report_counts(spark, state_root)
+
     def apply(batch: DataFrame, epoch: int) -> None:
-        ids = failure_ops.report_ids(batch)
-        for spec in BUFFERS:
-            root = table_root(state_root, spec)
-            before = snapshots.previous_snapshot(spark, root, epoch, initial[spec.entity])
-            snapshots.write_epoch(failure_ops.escalate_in_order(before, spec, ids), root, epoch)
+        counts.create(spark.createDataFrame([], COUNTS))
+        counts.merge(epoch)
+        new = failure_ops.reports_per_row(failure_ops.report_ids(batch)).select(*COUNT_KEY, "n_reports").checkpoint()
+        known = counts.named(new, epoch)
+        total = new.unionByName(known).groupBy(*COUNT_KEY).agg(F.sum("n_reports").alias("n_reports"))
+        counts.replace(total, epoch)
         refused = failure_ops.validate(batch).where(~F.col("accepted")).drop("_elements", "accepted")
         snapshots.write_epoch(refused, f"{state_root}/quarantine", epoch)
 
     return _start(spark, feed_path, schema, state_root, apply, available_now, max_files_per_trigger)
 
 
+def escalated_tables(spark: SparkSession, state_root: str, initial: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The buffer tables with the statuses that the reports so far lead to."""
+    counts = _report_counts(spark, state_root)
+    if not counts.exists():
+        return initial
+    reported = counts.read()
+    return {spec.entity: failure_ops.escalate_by_count(initial[spec.entity], reported.where(F.col("entity") == spec.entity))
+            for spec in BUFFERS}
+
+
 def start_load_stream(spark: SparkSession, feed_path: str, schema, initial: dict[str, DataFrame],
                       state_root: str, available_now: bool = True,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -80,5 +106,6 @@ def start_load_stream(spark: SparkSession, feed_path: str, schema, initial: dict
 
 
 def current_tables(spark: SparkSession, state_root: str, initial: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The buffer tables after the last complete micro-batch of load requests."""
     return {spec.entity: snapshots.latest_snapshot(spark, table_root(state_root, spec), initial[spec.entity])
             for spec in BUFFERS}

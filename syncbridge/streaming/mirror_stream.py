@@ -7,27 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from syncbridge.operators import mirror as mirror_ops
+from syncbridge.sources.keyed import KeyedTable
 from syncbridge.streaming import snapshots
 
 
+def _table(spark: SparkSession, state_root: str, initial_mirror: DataFrame) -> KeyedTable:
+    return KeyedTable(spark, f"{state_root}/mirror", mirror_ops.KEY, initial_mirror.select(*mirror_ops.MIRROR_COLUMNS).schema)
+
+
 def start_mirror_stream(spark: SparkSession, feed_path: str, schema, initial_mirror: DataFrame,
                         state_root: str, available_now: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Apply each micro-batch of feed requests (in ``batch_seq`` order) to the mirror.
 
-    ``state_root/mirror/<epoch>`` holds the mirror after each micro-batch,
-    ``state_root/quarantine/<epoch>`` the refused requests with their reason,
-    ``state_root/checkpoint`` the stream's progress.
+    ``state_root/mirror`` holds the mirror as a keyed table: a micro-batch reads the buckets
+    of the records it names and writes these records only. ``state_root/quarantine/<epoch>``
+    holds the refused requests with their reason, ``state_root/checkpoint`` the stream's progress.
     """
-    mirror_root = f"{state_root}/mirror"
-    quarantine_root = f"{state_root}/quarantine"
+    table = _table(spark, state_root, initial_mirror)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        before = snapshots.previous_snapshot(spark, mirror_root, epoch, initial_mirror)
-        replay = mirror_ops.FeedReplay(before, batch, include_deletes=True)
-        snapshots.write_epoch(replay.final(), mirror_root, epoch)
+        table.create(initial_mirror)
+        table.merge(epoch)
+        replay = mirror_ops.FeedReplay(lambda named: table.named(named, epoch), batch, include_deletes=True)
+        table.replace(replay.final(), epoch)
         refused = replay.checked.where(~F.col("accepted")).drop("_elements", "accepted")
-        snapshots.write_epoch(refused, quarantine_root, epoch)
+        snapshots.write_epoch(refused, f"{state_root}/quarantine", epoch)
 
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -39,4 +44,6 @@ def start_mirror_stream(spark: SparkSession, feed_path: str, schema, initial_mir
 
 
 def current_mirror(spark: SparkSession, state_root: str, initial_mirror: DataFrame) -> DataFrame:
-    return snapshots.latest_snapshot(spark, f"{state_root}/mirror", initial_mirror)
+    """The mirror after the last complete micro-batch."""
+    table = _table(spark, state_root, initial_mirror)
+    return table.read() if table.exists() else initial_mirror

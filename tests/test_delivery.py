@@ -54,7 +54,7 @@ def test_failure_stream_restart_applies_each_report_once(spark, scratch):
     cut = seqs[len(seqs) // 2]
     staged, state = f"{scratch}/staged", f"{scratch}/state"
     src.where(F.col("batch_seq") < cut).coalesce(1).write.parquet(f"{staged}/p0")
-    from syncbridge.streaming.buffer_streams import current_tables, start_failure_stream
+    from syncbridge.streaming.buffer_streams import escalated_tables, start_failure_stream
     from syncbridge.spec import BUFFERS
     initial = {s.entity: spark.read.parquet(f"{folder}/{s.table}.parquet") for s in BUFFERS}
     start_failure_stream(spark, f"{staged}/*", src.schema, initial, state, max_files_per_trigger=1).awaitTermination()
@@ -62,7 +62,7 @@ def test_failure_stream_restart_applies_each_report_once(spark, scratch):
     start_failure_stream(spark, f"{staged}/*", src.schema, initial, state, max_files_per_trigger=1).awaitTermination()
     src.where(F.col("batch_seq") >= cut).coalesce(1).write.parquet(f"{staged}/p1")
     start_failure_stream(spark, f"{staged}/*", src.schema, initial, state, max_files_per_trigger=1).awaitTermination()
-    tables = current_tables(spark, state, initial)
+    tables = escalated_tables(spark, state, initial)
     got = [(s.entity, r.heroku_id, r.sync_status) for s in BUFFERS for r in tables[s.entity].collect()]
     expected = [(r.entity, r.heroku_id, r.sync_status) for r in failures.failure_report_replay(spark, folder).collect()]
     assert_same(got, expected, "failure stream")
