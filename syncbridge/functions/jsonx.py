@@ -111,3 +111,33 @@ def instant_text(v: Column) -> Column:
     """
     t = F.try_variant_get(v, "$", "string")
     return F.when(t.rlike(ISO_INSTANT_TEXT), t.try_cast("timestamp"))
+
+
+# JSON text in parts: strings, numbers, and all between them.
+_TOKENS = r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+'
+# How numbers are written that came with an exponent.
+_EXPONENT_OR_POINT_ZERO = r"[0-9][eE][+-]?[0-9]|\.0(?![0-9])"
+
+
+def _written_out(number: Column) -> Column:
+    """A JSON number without an exponent, a needless zero or a sign before zero."""
+    whole_and_fraction = F.regexp_extract(number, r"([0-9]+(?:\.[0-9]*)?)", 1)
+    fraction = F.regexp_extract(whole_and_fraction, r"\.([0-9]*)$", 1)
+    digits = F.replace(whole_and_fraction, F.lit("."), F.lit(""))
+    exponent = F.coalesce(F.regexp_extract(number, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    places = F.length(fraction) - exponent  # digits after the point
+    padded = F.concat(F.repeat(F.lit("0"), F.greatest(places + 1 - F.length(digits), F.lit(0))), digits,
+                      F.repeat(F.lit("0"), F.greatest(-places, F.lit(0))))
+    after = F.greatest(places, F.lit(0))
+    whole = F.regexp_replace(padded.substr(F.lit(1), F.length(padded) - after), "^0+(?=[0-9])", "")
+    rest = F.regexp_replace(padded.substr(F.length(padded) - after + 1, after), "0+$", "")
+    text = F.concat(whole, F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(""))
+    return F.when(number.startswith("-") & (text != "0"), F.concat(F.lit("-"), text)).otherwise(text)
+
+
+def comparable_text(v: Column) -> Column:
+    """A value as text in which numbers of equal value are equal, at every depth: ``1e3`` and ``1000.0`` become ``1000``."""
+    text = plain_text(v)
+    parts = F.transform(F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(0)),
+                        lambda part: F.when(part.rlike("^-?[0-9]"), _written_out(part)).otherwise(part))
+    return F.when(text.rlike(_EXPONENT_OR_POINT_ZERO), F.array_join(parts, "")).otherwise(text)

@@ -42,6 +42,13 @@ def failure_report_replay(spark: SparkSession, folder: str) -> DataFrame:
                       .select("heroku_id", "sync_status"))
 
 
+def run_report_failures(spark: SparkSession, folder: str, out_folder: str) -> None:
+    """Write the next snapshot of each buffer table, all reports of a table taken as one."""
+    ids = ops.report_ids(_reports(spark, folder))
+    for spec in BUFFERS:
+        write_snapshot(ops.escalate_once(read_buffer(spark, folder, spec), spec, ids), f"{out_folder}/{spec.table}")
+
+
 def run_failure_replay(spark: SparkSession, folder: str, out_folder: str) -> None:
     """Write the next snapshot of each buffer table and quarantine refused reports.
 

@@ -91,6 +91,16 @@ def mirror_soft_delete(spark: SparkSession, folder: str) -> DataFrame:
     return ops.soft_delete(_mirror(spark, folder), ops.validate(_feed(spark, folder)))
 
 
+def run_mirror_upsert(spark: SparkSession, folder: str, out_folder: str, batch_seq: int | None = None) -> None:
+    """Write the mirror after one upsert request, partitioned by entity."""
+    write_snapshot(mirror_upsert(spark, folder, batch_seq), f"{out_folder}/{MIRROR_RECORDS_TABLE}", partition_by=["entity"])
+
+
+def run_mirror_soft_delete(spark: SparkSession, folder: str, out_folder: str) -> None:
+    """Write the mirror with all deletes of the feed applied, partitioned by entity."""
+    write_snapshot(mirror_soft_delete(spark, folder), f"{out_folder}/{MIRROR_RECORDS_TABLE}", partition_by=["entity"])
+
+
 def run_mirror_replay(spark: SparkSession, folder: str, out_folder: str, include_deletes: bool = True) -> None:
     """Write the replayed mirror and quarantine refused requests with their reason."""
     r = replay(spark, folder, include_deletes)
@@ -181,7 +191,7 @@ def mirror_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _canonical(props_text) -> F.Column:
-    return J.plain_text(J.parse(props_text))
+    return J.comparable_text(J.parse(props_text))
 
 
 def mirror_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,20 +260,13 @@ def mirror_envelope_nulled(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("created_nulled") | F.col("flag_nulled"))
 
 
-def _value_key(v) -> F.Column:
-    """Comparable text of a JSON value; large numbers with an exponent are written out."""
-    text = J.plain_text(v)
-    digits = F.regexp_replace(F.try_variant_get(v, "$", "decimal(38,12)").cast("string"), r"\.?0+$", "")
-    return F.when(text.rlike(r"^-?[0-9.]+E[0-9]+$"), F.coalesce(digits, text)).otherwise(text)
-
-
 def mirror_field_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per entity and field, how often applied updates changed its value."""
     r = replay(spark, folder)
     acc = r.accepted_records()
     rows = acc.select(*ops.KEY, "seq", "is_first", "stored",
                       F.explode(ops.members(F.col("record"))).alias("key", "_v")) \
-        .withColumn("_vk", _value_key(F.col("_v"))).drop("_v")
+        .withColumn("_vk", J.comparable_text(F.col("_v"))).drop("_v")
     scanned = prior_value(rows, [*ops.KEY, "key"], "seq", "_vk", "_prev", r.width, "_had")
     updates = scanned.where(~F.col("is_first") & ~F.col("stored") & ~F.col("key").isin(*NON_FIELD_MEMBERS))
     changed = updates.where(~F.col("_had") | (F.col("_prev") != F.col("_vk")))

@@ -29,3 +29,15 @@ def test_text_after_the_array_refuses_the_request(spark, entity, method, body, c
     rows = spark.createDataFrame([(1, entity, method, body), (2, entity, method, body + " x")],
                                  "batch_seq long, entity string, method string, body string")
     assert [row.reason for row in check(rows).orderBy("batch_seq").collect()] == [None, "not_json"]
+
+
+# Each line spells one value in several ways.
+EQUAL = [["1e10", "10000000000", "1.0E+10"], ["0.00001", "1e-5", "10e-6"], ["100", "1e2", "100.0", "100.00"], ["0", "-0", "0.0", "0e5"],
+         ["-12.5", "-1.25e1", "-12.50"], ['{"a":[1e10,{"b":"1e3 0.0"}]}', '{"a":[10000000000,{"b":"1e3 0.0"}]}'], ['"1e2"'], ['"100"'],
+         ['["a\\"1.0",2e0]', '["a\\"1.0",2]'], ["1e300"], ["true"], ["null"], ["123456789012345678901234567890"]]
+
+
+def test_numbers_compare_by_value_at_every_depth(spark):
+    rows = spark.createDataFrame([(i, text) for i, line in enumerate(EQUAL) for text in line], "line int, body string")
+    found = rows.select("line", jsonx.comparable_text(jsonx.parse(F.col("body"))).alias("text")).distinct().collect()
+    assert len(found) == len({row.text for row in found}) == len(EQUAL)
