@@ -5,137 +5,107 @@ running weight), batch 1 is the longest prefix with total weight <= budget,
 batch k+1 the longest prefix of what remains; a unit heavier than the budget
 blocks the queue for itself and everything after it.
 
-Each cut depends on the previous one, so the scan is sequential by nature.
-It is split into contiguous chunks of the queue that are processed in
-parallel:
-
-1. Every chunk also receives the first ``budget`` units of the next chunk
-   (a batch never holds more than ``budget`` units, so this is enough to find
-   any batch end). For every position it could be entered at, a backward pass
-   over the chunk finds where the chain of batches leaves it and how many
-   batches start inside. Only the first ``budget`` positions can be entry
-   points, so the summary has at most ``budget`` rows per chunk; the chunk
-   size is chosen so that the whole summary stays below ``SUMMARY_ROWS``.
-2. The summaries are chained from the first chunk on: the entry of chunk
-   c+1 and the number of batches before it follow from chunk c.
-3. Every chunk numbers its batches from its known entry.
+Each cut depends on the previous one. Still no task sees more than one chunk
+of the queue, whatever the budget:
+
+1. Every unit gets the start of the next batch, if one started at it.
+2. A backward pass over each chunk finds where the chain of batches from
+   each of its units leaves it, and after how many batches.
+3. The chain from the first unit on is followed from chunk to chunk by joins that double the
+   number of chunks they pass, so a logarithmic number of them is enough.
+4. Every chunk numbers its batches from the place where the chain enters it.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on the chunk summary that is chained in the Spark driver.
-SUMMARY_ROWS = 250_000
-MIN_CHUNK = 100_000
+from syncbridge.session import checkpoint_root
 
-_SUMMARY_SCHEMA = "chunk long, entry long, exit long, n_batches long"
-_OUT_SCHEMA = "heroku_id long, pos long, weight long, batch_no long"
+# Units per chunk, and running weight per group when batch ends are searched.
+CHUNK = 100_000
 
 
-def _next_starts(pos: np.ndarray, running: np.ndarray, weight: np.ndarray, budget: int) -> np.ndarray:
-    """For each position s (as a batch start), the start of the following batch.
+def _with_next_start(ranked: DataFrame, budget: int, chunk: int) -> DataFrame:
+    """Add ``next``: where the batch after one that starts here begins; NULL if the unit alone exceeds the budget.
 
-    Equals s when the unit alone exceeds the budget.
+    That is behind the last unit whose running weight is within the budget from
+    here. Units and limits are sorted together in groups of running weight; for a limit
+    that no unit of its group precedes, it is the last unit of the groups before.
     """
-    before = running - weight
-    last = np.searchsorted(running, before + budget, side="right") - 1  # index of last unit that fits
-    return np.where(weight > budget, pos, pos[np.maximum(last, 0)] + 1)
-
-
-def _chunk_exits(budget: int, size: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos")
-        c = int(pdf["chunk"].iloc[0])
-        pos = pdf["pos"].to_numpy(np.int64)
-        nxt = _next_starts(pos, pdf["running_weight"].to_numpy(np.int64), pdf["weight"].to_numpy(np.int64), budget)
-        own = pdf["own"].to_numpy(bool)
-        lo, hi = c * size + 1, int(pos[own].max())
-        count = int(own.sum())
-        exit_ = np.zeros(count, dtype=np.int64)
-        n_batches = np.zeros(count, dtype=np.int64)
-        for i in range(count - 1, -1, -1):
-            s, t = int(pos[i]), int(nxt[i])
-            if t == s:
-                exit_[i], n_batches[i] = -s, 0   # blocked at s
-            elif t > hi:
-                exit_[i], n_batches[i] = t, 1
-            else:
-                j = t - lo
-                exit_[i], n_batches[i] = exit_[j], 1 + n_batches[j]
-        k = min(budget, count)
-        return pd.DataFrame({"chunk": c, "entry": pos[:k], "exit": exit_[:k], "n_batches": n_batches[:k]})
-    return run
-
-
-def _assign(budget: int, size: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos")
-        own = pdf["own"].to_numpy(bool)
-        pos = pdf["pos"].to_numpy(np.int64)
-        nxt = _next_starts(pos, pdf["running_weight"].to_numpy(np.int64), pdf["weight"].to_numpy(np.int64), budget)
-        mine = pdf[own]
-        count = len(mine)
-        batch = np.full(count, -1, dtype=np.int64)
-        entry, before, blocked = pdf["entry"].iloc[0], pdf["batches_before"].iloc[0], pdf["blocked"].iloc[0]
-        if not blocked:
-            lo = int(pos[0])
-            s, b = int(entry), int(before)
-            batch[: s - lo] = b
-            while s - lo < count:
-                t = int(nxt[s - lo])
-                if t == s:
-                    break
-                batch[s - lo: min(t, lo + count) - lo] = b + 1
-                b += 1
-                s = t
-        out = pd.DataFrame({"heroku_id": mine["heroku_id"].to_numpy(np.int64), "pos": mine["pos"].to_numpy(np.int64),
-                            "weight": mine["weight"].to_numpy(np.int64),
-                            "batch_no": pd.array(np.where(batch < 0, None, batch), dtype="Int64")})
-        return out
-    return run
-
-
-def greedy_segments(ranked: DataFrame, budget: int, min_chunk: int = MIN_CHUNK) -> DataFrame:
+    ends = ranked.select(F.col("running_weight").alias("value"), F.col("pos").alias("unit"), F.lit(None).cast("long").alias("pos"))
+    limits = ranked.where(F.col("weight") <= budget).select(
+        (F.col("running_weight") - F.col("weight") + budget).alias("value"), F.lit(None).cast("long").alias("unit"), "pos")
+    both = ends.unionByName(limits).withColumn("group", F.expr(f"value div {chunk}"))
+    upto = Window.partitionBy("group").orderBy("value", F.col("pos").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    # One row per group, so that one task can order them.
+    before = both.groupBy("group").agg(F.max("unit").alias("last")).select(
+        "group", F.max("last").over(Window.orderBy("group").rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    found = (both.withColumn("last", F.max("unit").over(upto)).where("pos is not null").join(before, "group")
+             .select("pos", (F.coalesce("last", "before") + 1).alias("next")))
+    return ranked.join(found, "pos", "left")
+
+
+def _exits(pdf: pd.DataFrame) -> pd.DataFrame:
+    """For each unit of a chunk the first batch start behind the chunk, and how many batches lead there."""
+    pdf = pdf.sort_values("pos")
+    first, after = int(pdf["pos"].iloc[0]), pdf["next"].fillna(0).astype(np.int64).tolist()
+    exits, batches = [0] * len(after), [0] * len(after)
+    for i in range(len(after) - 1, -1, -1):
+        j = after[i] - first
+        if after[i] and j >= len(after):
+            exits[i], batches[i] = after[i], 1
+        elif after[i] and exits[j]:
+            exits[i], batches[i] = exits[j], batches[j] + 1
+    out = pd.DataFrame({"pos": pdf["pos"].to_numpy(), "to": exits, "batches": batches})
+    return out[out["to"] > 0]
+
+
+def _numbered(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Number the batches of a chunk from the unit where the chain enters it; units before it end an earlier batch."""
+    pdf = pdf.sort_values("pos")
+    first, after = int(pdf["pos"].iloc[0]), pdf["next"].fillna(0).astype(np.int64).tolist()
+    entry, before, number = (pdf[name].iloc[0] for name in ("entry", "before", "number"))
+    at = len(after) if pd.isna(entry) else int(entry) - first
+    batch = np.zeros(len(after), np.int64)
+    batch[:at] = 0 if pd.isna(number) else int(number)
+    count = 0 if pd.isna(before) else int(before)
+    while at < len(after) and after[at]:
+        count += 1
+        batch[at:after[at] - first] = count
+        at = after[at] - first
+    return pd.DataFrame({"heroku_id": pdf["heroku_id"].to_numpy(), "pos": pdf["pos"].to_numpy(), "weight": pdf["weight"].to_numpy(),
+                         "batch_no": pd.array(np.where(batch > 0, batch, None), dtype="Int64")})
+
+
+def greedy_segments(ranked: DataFrame, budget: int, chunk: int = CHUNK) -> DataFrame:
     """``batch_no`` for every unit of ``ranked`` (heroku_id, pos, weight, running_weight)."""
     if budget is None or budget < 0:
         raise ValueError("budget must be an integer >= 0")
-    spark = ranked.sparkSession
-    n = ranked.count()
-    size = max(min_chunk, 2 * budget + 1, math.ceil(n * max(budget, 1) / SUMMARY_ROWS))
+    checkpoint_root(ranked.sparkSession)
     rows = ranked.select("heroku_id", "pos", "weight", "running_weight")
-    if budget == 0:  # every unit weighs at least one, so none fits
-        return ranked.select("heroku_id", "pos", "weight", F.lit(None).cast("long").alias("batch_no"))
-    chunk = F.floor((F.col("pos") - 1) / F.lit(size)).cast("long")
-    own = rows.withColumn("chunk", chunk).withColumn("own", F.lit(True))
-    ahead = rows.where((((F.col("pos") - 1) % size) < budget) & (chunk > 0)) \
-        .withColumn("chunk", chunk - 1).withColumn("own", F.lit(False))
-    grouped = own.unionByName(ahead)
-    if n == 0:
-        return spark.createDataFrame([], _OUT_SCHEMA)
-    summary = grouped.groupBy("chunk").applyInPandas(_chunk_exits(budget, size), _SUMMARY_SCHEMA)
-    table = {}
-    for r in summary.collect():
-        table[(r["chunk"], r["entry"])] = (r["exit"], r["n_batches"])
-    n_chunks = (n - 1) // size + 1
-    plan, entry, before, blocked = [], 1, 0, False
-    for c in range(n_chunks):
-        if blocked:
-            plan.append((c, None, before, True))
-            continue
-        plan.append((c, entry, before, False))
-        exit_, nb = table[(c, entry)]
-        if exit_ < 0:
-            blocked = True
-            before += nb
-        else:
-            before += nb
-            entry = exit_
-    chunks = spark.createDataFrame(plan, "chunk long, entry long, batches_before long, blocked boolean")
-    annotated = grouped.join(F.broadcast(chunks), "chunk")
-    return annotated.groupBy("chunk").applyInPandas(_assign(budget, size), _OUT_SCHEMA)
+    n = rows.count()
+    if budget == 0 or n == 0:  # every unit weighs at least one, so none fits
+        return rows.select("heroku_id", "pos", "weight", F.lit(None).cast("long").alias("batch_no"))
+    place = F.expr(f"(pos - 1) div {chunk}")
+    units = _with_next_start(rows, budget, chunk).withColumn("chunk", place).drop("running_weight").checkpoint()
+    exits = units.select("chunk", "pos", "next").groupBy("chunk").applyInPandas(_exits, "pos long, to long, batches long").checkpoint()
+    # Only the first unit and places where some chain leaves a chunk can be on the way.
+    start = ranked.sparkSession.createDataFrame([(1, 0)], "pos long, before long")
+    jumps = exits.join(exits.select(F.col("to").alias("pos")).union(start.select("pos")).distinct(), "pos", "left_semi").checkpoint()
+    chain = start
+    chunks = (n - 1) // chunk + 1
+    for _ in range(chunks.bit_length()):
+        reached = chain.join(jumps, "pos").select(F.col("to").alias("pos"), (F.col("before") + F.col("batches")).alias("before"))
+        chain = chain.union(reached).distinct().checkpoint()
+        further = jumps.select(F.col("pos").alias("to"), F.col("to").alias("end"), F.col("batches").alias("more"))
+        jumps = jumps.join(further, "to").select("pos", F.col("end").alias("to"), (F.col("batches") + F.col("more")).alias("batches")).checkpoint()
+    # The end of the queue closes the last batch and lies in no chunk.
+    entries = chain.select(F.when(F.col("pos") > n, chunks).otherwise(place).alias("chunk"), F.col("pos").alias("entry"), "before")
+    following = Window.orderBy("chunk").rowsBetween(0, Window.unboundedFollowing)
+    known = ranked.sparkSession.range(chunks + 1).select(F.col("id").alias("chunk")).join(entries, "chunk", "left").withColumn(
+        "number", F.first("before", ignorenulls=True).over(following))
+    return units.join(known, "chunk").groupBy("chunk").applyInPandas(_numbered, "heroku_id long, pos long, weight long, batch_no long")

@@ -31,11 +31,11 @@ def ranked_frame(spark, weights):
     return spark.createDataFrame(rows, "heroku_id long, pos long, weight long, running_weight long")
 
 
-@pytest.mark.parametrize("seed,budget,min_chunk", [(1, 10, 25), (2, 7, 16), (3, 50, 101), (4, 10, 1000)])
-def test_matches_sequential_cut_across_chunks(spark, seed, budget, min_chunk):
+@pytest.mark.parametrize("seed,budget,chunk", [(1, 10, 25), (2, 9, 16), (3, 50, 101), (4, 10, 1000), (5, 170, 30), (6, 8, 25)])
+def test_matches_sequential_cut_across_chunks(spark, seed, budget, chunk):
     rng = random.Random(seed)
     weights = [rng.choice([1, 1, 2, 3, 5, 9]) for _ in range(400)]
-    got = {r.pos: r.batch_no for r in greedy_segments(ranked_frame(spark, weights), budget, min_chunk).collect()}
+    got = {r.pos: r.batch_no for r in greedy_segments(ranked_frame(spark, weights), budget, chunk).collect()}
     assert [got[i] for i in range(1, len(weights) + 1)] == sequential(weights, budget)
 
 
