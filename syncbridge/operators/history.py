@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from syncbridge.functions import jsonx as J
 from syncbridge.operators.mirror import KEY, STORED_SEQ, FeedReplay, members
-from syncbridge.operators.sequences import chunked
+from syncbridge.operators.sequences import chunked, prior_value
 from syncbridge.session import checkpoint_root
 
 # Most requests that one chunk spans, and so most changes of a record that one task holds at once.
@@ -100,3 +100,25 @@ def history(replay: FeedReplay, chunk_requests: int = CHUNK_REQUESTS) -> DataFra
     untouched = replay.unnamed.withColumn("version", F.lit(1).cast("bigint"))
     return merged.select("*", "times.*").drop("_chunk", "times") \
         .unionByName(untouched, allowMissingColumns=True).select(*HISTORY_COLUMNS)
+
+
+def member_flow(states: DataFrame, member: str, chunk_versions: int = CHUNK_REQUESTS) -> DataFrame:
+    """How records move between the values of a text member: ``from_value``, ``to_value``, ``n``, ``mean_days``.
+
+    A stay is a run of successive states with one value; states where the member is no text
+    are passed over. ``mean_days`` is the mean time from the start of a stay to that of the next, by modified time;
+    moves where one of them is unknown count in ``n`` only. Rows without ``to_value`` count the
+    records that have the value now and aren't deleted.
+    """
+    valued = states.select(*KEY, "version", "last_modified_date", "valid_to", "is_deleted",
+                           J.text(J.field(J.parse(F.col("properties")), member)).alias("value")).where("value is not null").checkpoint()
+    stays = prior_value(valued, KEY, "version", "value", "_before", chunk_versions, "_known") \
+        .where(~F.col("_known") | (F.col("_before") != F.col("value"))) \
+        .select(*KEY, "version", F.struct("value", "last_modified_date").alias("stay"))
+    moves = prior_value(stays, KEY, "version", "stay", "left", chunk_versions, "moved").where("moved")
+    days = (F.unix_micros("stay.last_modified_date") - F.unix_micros("left.last_modified_date")) / F.lit(86_400e6)
+    moved = moves.groupBy(F.col("left.value").alias("from_value"), F.col("stay.value").alias("to_value")).agg(
+        F.count("*").alias("n"), F.avg(days).alias("mean_days"))
+    now = valued.where(F.col("valid_to").isNull() & ~F.coalesce("is_deleted", F.lit(False))).groupBy(F.col("value").alias("from_value")).agg(
+        F.count("*").alias("n"))
+    return moved.unionByName(now, allowMissingColumns=True)

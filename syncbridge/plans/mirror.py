@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from syncbridge.functions import jsonx as J
 from syncbridge.operators import mirror as ops
-from syncbridge.operators.history import HISTORY_COLUMNS, history
+from syncbridge.operators.history import HISTORY_COLUMNS, history, member_flow
 from syncbridge.operators.sequences import prior_max, prior_value
 from syncbridge.session import checkpoint_root
 from syncbridge.sources.tables import read_table, write_snapshot
@@ -128,6 +128,13 @@ def mirror_history(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*HISTORY_COLUMNS)
 
 
+def opportunity_stage_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """How opportunities move between sales stages, after how many days, and how many stand in each now."""
+    own = F.col("entity") == "opportunity"
+    states = history(ops.FeedReplay(_mirror(spark, folder).where(own), _feed(spark, folder).where(own)))
+    return member_flow(states, "StageName").withColumnsRenamed({"from_value": "from_stage", "to_value": "to_stage"})
+
+
 def _references(spark: SparkSession, folder: str) -> DataFrame:
     """The final mirror with the members that link its tables instead of all properties.
 
