@@ -78,15 +78,6 @@ def json_text(v: Column) -> Column:
     return F.to_json(v)
 
 
-def plain_text(v: Column) -> Column:
-    """A value as JSON text that spells ``1e2`` and ``100.0`` as ``100``.
-
-    Numbers with an exponent are held as doubles; written and read once more,
-    those from a thousandth to ten million become decimals.
-    """
-    return F.to_json(F.parse_json(F.to_json(v)))
-
-
 def rounded_decimal(v: Column, precision: int = 38, scale: int = 0) -> Column:
     """A JSON number, or a string holding a decimal number, rounded half away from
     zero to ``decimal(precision, scale)``; NULL when it is neither or does not fit."""
@@ -137,7 +128,10 @@ def _written_out(number: Column) -> Column:
 
 def comparable_text(v: Column) -> Column:
     """A value as text in which numbers of equal value are equal, at every depth: ``1e3`` and ``1000.0`` become ``1000``."""
-    text = plain_text(v)
-    parts = F.transform(F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(0)),
-                        lambda part: F.when(part.rlike("^-?[0-9]"), _written_out(part)).otherwise(part))
-    return F.when(text.rlike(_EXPONENT_OR_POINT_ZERO), F.array_join(parts, "")).otherwise(text)
+    def spelled(text: Column) -> Column:
+        parts = F.transform(F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(0)),
+                            lambda part: F.when(part.rlike("^-?[0-9]"), _written_out(part)).otherwise(part))
+        return F.when(text.rlike(_EXPONENT_OR_POINT_ZERO), F.array_join(parts, "")).otherwise(text)
+
+    # Bound to a variable, the text is used several times and computed once.
+    return F.get(F.transform(F.array(F.to_json(v)), lambda text: spelled(text)), 0)
