@@ -199,26 +199,25 @@ class FeedReplay:
         # Acceptance is decided on narrow rows; the records (the bulk of the
         # data) join back once, for the accepted versions only.
         self._with_records = versions.select(*KEY, "seq", "record")
-        narrow = versions.drop("record")
-        firsts = narrow.groupBy(*KEY).agg(
-            F.min("seq").alias("first_seq"),
-            F.min_by("last_modified_date", "seq").alias("first_time"),
-            F.max("stored").alias("was_stored"))
-        scanned = prior_max(narrow, KEY, "seq", "last_modified_date", "prior_max_time", width)
-        annotated = scanned.join(firsts, KEY, "inner")
+        events = versions.drop("record").withColumn("is_delete", F.lit(False))
+        self._named_deletes = None
+        if include_deletes:
+            self._named_deletes = accepted.where(F.col("method") == "DELETE")
+            events = events.unionByName(self._named_deletes.select(
+                *KEY, F.col("batch_seq").alias("seq"), "pos", "received_at", F.lit(False).alias("stored"),
+                F.lit(True).alias("is_delete")), allowMissingColumns=True)
+        # One scan by record and chunk tells every event what came before it, so that the
+        # versions of a hot record never meet in one task.
+        scanned = prior_max(events, KEY, "seq", "last_modified_date", "prior_max_time", width,
+                            first_where=~F.col("is_delete")).withColumnRenamed("first_value", "first_time")
         is_first = F.col("seq") == F.col("first_seq")
         applies = (F.col("first_time").isNotNull() & F.col("last_modified_date").isNotNull()
                    & (F.col("last_modified_date") >= F.col("prior_max_time")))
-        self.versions = annotated.withColumn("is_first", is_first) \
+        self.versions = scanned.where(~F.col("is_delete")).withColumn("is_first", is_first) \
             .withColumn("accepted", is_first | F.coalesce(applies, F.lit(False)))
-        self.firsts = firsts
-        if include_deletes:
-            dels = accepted.where(F.col("method") == "DELETE").select(
-                "batch_seq", "pos", "entity", "received_at", "id").join(firsts, KEY, "inner") \
-                .where(F.col("first_seq") < F.col("batch_seq"))
-            self.deletes = dels
-        else:
-            self.deletes = None
+        # Deletes of records that exist by then.
+        self.deletes = scanned.where(F.col("is_delete") & (F.col("first_seq") < F.col("seq"))) \
+            .withColumnRenamed("seq", "batch_seq") if include_deletes else None
 
     def accepted(self) -> DataFrame:
         """Accepted versions (narrow: no record)."""
@@ -240,8 +239,8 @@ class FeedReplay:
             F.to_json(F.map_from_entries(F.collect_list(F.struct("key", "value")))).alias("properties"))
         out = last.join(props, KEY, "left")
         is_deleted = F.col("_last.is_deleted")
-        if self.deletes is not None:
-            last_delete = self.deletes.groupBy(*KEY).agg(F.max("batch_seq").alias("_del_seq"))
+        if self._named_deletes is not None:
+            last_delete = self._named_deletes.groupBy(*KEY).agg(F.max("batch_seq").alias("_del_seq"))
             out = out.join(last_delete, KEY, "left")
             is_deleted = F.when(F.coalesce(F.col("_del_seq") > F.col("_last.seq"), F.lit(False)), F.lit(True)) \
                 .otherwise(F.col("_last.is_deleted"))
@@ -261,16 +260,9 @@ class FeedReplay:
             return upserts
         # The row's time after a delete is the greatest accepted time before it:
         # the prior maximum over all earlier versions, unless the first had none.
-        events = self.versions.select(*KEY, "seq", "last_modified_date").unionByName(
-            self.deletes.select(*KEY, F.col("batch_seq").alias("seq"),
-                                F.lit(None).cast("timestamp").alias("last_modified_date")))
-        scanned = prior_max(events, KEY, "seq", "last_modified_date", "_time_before", self.width) \
-            .where(F.col("last_modified_date").isNull())
-        dels = self.deletes.join(scanned.select(*KEY, F.col("seq").alias("batch_seq"), "_time_before"),
-                                 [*KEY, "batch_seq"], "left").dropDuplicates([*KEY, "batch_seq", "pos"])
-        time_after = F.when(F.col("first_time").isNotNull(), F.col("_time_before"))
-        deletes = dels.select("batch_seq", "pos", *KEY, F.lit("delete").alias("op"),
-                              time_after.alias("last_modified_date"))
+        time_after = F.when(F.col("first_time").isNotNull(), F.col("prior_max_time"))
+        deletes = self.deletes.select("batch_seq", "pos", *KEY, F.lit("delete").alias("op"),
+                                      time_after.alias("last_modified_date"))
         return upserts.unionByName(deletes)
 
 

@@ -38,16 +38,29 @@ def chunked(df: DataFrame, keys: list[str], seq_col: str, width: int) -> DataFra
 
 
 def prior_max(df: DataFrame, keys: list[str], seq_col: str, value_col: str, out_col: str,
-              width: int) -> DataFrame:
+              width: int, first_where: Column | None = None) -> DataFrame:
     """Add ``out_col``: the greatest non-NULL ``value_col`` among rows of the same key
-    with a smaller ``seq_col`` (NULL when there is none). ``seq`` must be unique per key."""
+    with a smaller ``seq_col`` (NULL when there is none). ``seq`` must be unique per key,
+    but for rows without a value.
+
+    With ``first_where`` every row also gets ``first_seq`` and ``first_value``: ``seq_col`` and
+    ``value_col`` of the first row of its key that meets this condition."""
     with_chunk = chunked(df, keys, seq_col, width)
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(seq_col) \
         .rowsBetween(Window.unboundedPreceding, -1)
     local = with_chunk.withColumn("_local_max", F.max(value_col).over(in_chunk))
-    summary = with_chunk.groupBy(*keys, "_chunk").agg(F.max(value_col).alias("_chunk_max"))
+    summaries = [F.max(value_col).alias("_chunk_max")]
+    if first_where is not None:
+        met = F.when(first_where, F.col(seq_col))
+        summaries += [F.min(met).alias("_chunk_seq"), F.min_by(value_col, met).alias("_chunk_value")]
+    summary = with_chunk.groupBy(*keys, "_chunk").agg(*summaries)
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = summary.withColumn("_before", F.max("_chunk_max").over(earlier)).drop("_chunk_max")
+    offsets = summary.withColumn("_before", F.max("_chunk_max").over(earlier))
+    if first_where is not None:
+        every = Window.partitionBy(*keys)
+        offsets = offsets.withColumn("first_seq", F.min("_chunk_seq").over(every)) \
+            .withColumn("first_value", F.min_by("_chunk_value", "_chunk_seq").over(every))
+    offsets = offsets.drop("_chunk_max", "_chunk_seq", "_chunk_value")
     out = local.join(offsets, [*keys, "_chunk"], "left")
     return out.withColumn(out_col, F.greatest(F.col("_before"), F.col("_local_max"))) \
         .drop("_chunk", "_local_max", "_before")

@@ -152,3 +152,14 @@ def test_ranges_plan_equals_single_window(spark):
     small = {r.k: (r.pos, r.running) for r in rank(df, order, "pos", "w", "running").collect()}
     large = {r.k: (r.pos, r.running) for r in rank(df, order, "pos", "w", "running", single_task_rows=0).collect()}
     assert small == large and sorted(p for p, _ in small.values()) == list(range(1, 3001))
+
+
+def test_cut_by_day_equals_the_running_weight(spark):
+    days = [None, T0, T0 + dt.timedelta(hours=5), T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=3)]
+    statuses = [None, "not synced", "retry", "syncing"]
+    rows = [(n, statuses[n % 4], days[n % 5], None, n, "s" if n % 7 else None, n, 1 + n % 3) for n in range(60)]
+    weighted = spark.createDataFrame(rows, ORDER_SCHEMA + ", weight long")
+    ranked = rank(weighted, order_ops.unit_order(), "pos", weight_col="weight", running_col="running").collect()
+    for budget in (1, 2, 17, 60, 119, 120, 1000):
+        kept = {row.heroku_id for row in order_ops.cut_by_day(weighted, budget).collect()}
+        assert kept == {row.heroku_id for row in ranked if row.running <= budget}

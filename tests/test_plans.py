@@ -31,3 +31,10 @@ def test_a_hot_key_is_dealt_out_by_chunk(spark):
     rows = spark.range(100).selectExpr("id % 2 as key", "id as seq", "id as value").repartition("key")
     assert "hashpartitioning(key" in (text := plan_text(prior_max(rows, ["key"], "seq", "value", "prior", 10)))
     assert ", _chunk" in text.split("REPARTITION_BY_COL")[0]
+
+
+def test_versions_of_a_hot_record_are_never_joined_by_record_alone(spark):
+    versions = mirror.replay(spark, data_dir("sf0.001")).versions
+    plan = versions._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line and "LeftSemi" not in line]
+    assert joins and all("_chunk" in line for line in joins)
