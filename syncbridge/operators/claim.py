@@ -31,9 +31,18 @@ DEFAULT_LIMIT = 500
 class ClaimResult:
     """A claim's two outputs; both are lazy and derive from the same picked keys."""
 
-    batch: DataFrame        # delivered rows with their delivery place ``pos``
-    next_table: DataFrame   # the whole table after marking
-    changed: DataFrame      # (heroku_id, sync_status) of every marked row, new status
+    batch: DataFrame    # delivered rows with their delivery place ``pos``
+    marked: DataFrame   # the whole table after marking; ``_hit`` tells which rows were marked
+
+    @property
+    def next_table(self) -> DataFrame:
+        """The whole table after marking."""
+        return self.marked.drop("_hit")
+
+    @property
+    def changed(self) -> DataFrame:
+        """``heroku_id`` and new ``sync_status`` of every marked row."""
+        return self.marked.where("_hit").select("heroku_id", "sync_status")
 
 
 def check_limit(limit: int | None) -> None:
@@ -105,12 +114,10 @@ def claim(table: DataFrame, spec: BufferSpec, as_of=DEFAULT_AS_OF, lease_hours:
     """Claim customers or products (any flat buffer table)."""
     picked = shared_small(pick(table, spec, as_of, lease_hours, limit).select(*spec.natural_key), limit)
     marked = mark_by_key(table, picked, spec.natural_key, claim_transition(), limit)
-    next_table = marked.drop("_hit")
     batch_rows = marked.where("_hit").drop("_hit")
     batch = rank(batch_rows, delivery_order(), "pos")
     batch = batch.withColumn("pos", F.col("pos").cast("int"))
-    changed = marked.where("_hit").select("heroku_id", "sync_status")
-    return ClaimResult(batch=batch, next_table=next_table, changed=changed)
+    return ClaimResult(batch=batch, marked=marked)
 
 
 def null_key_slots(table: DataFrame, spec: BufferSpec, as_of=DEFAULT_AS_OF,

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from syncbridge.functions import jsonx as J
 from syncbridge.operators import mirror as ops
 from syncbridge.operators.history import HISTORY_COLUMNS, history, member_flow
-from syncbridge.operators.sequences import prior_max, prior_value
+from syncbridge.operators.sequences import chunk_width, prior_max, prior_value
+from syncbridge.operators.typed_tables import column_figures, write_typed_tables
 from syncbridge.session import checkpoint_root
 from syncbridge.sources.tables import read_table, write_snapshot
 from syncbridge.spec import MIRROR_BATCHES_TABLE, MIRROR_RECORDS_TABLE
@@ -128,6 +129,17 @@ def mirror_history(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*HISTORY_COLUMNS)
 
 
+def run_mirror_typed_tables(spark: SparkSession, folder: str, out_folder: str) -> list[str]:
+    """Write the final mirror as one table per entity with a typed column per CRM field; returns the entities."""
+    return write_typed_tables(replay(spark, folder).final(), out_folder)
+
+
+def mirror_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns of freshly written typed mirror tables: type, values and distinct values."""
+    out_folder = f"{checkpoint_root(spark).rstrip('/')}/mirror-typed-{uuid.uuid4().hex}"
+    return column_figures(spark, out_folder, run_mirror_typed_tables(spark, folder, out_folder))
+
+
 def opportunity_stage_flow(spark: SparkSession, folder: str) -> DataFrame:
     """How opportunities move between sales stages, after how many days, and how many stand in each now."""
     own = F.col("entity") == "opportunity"
@@ -288,7 +300,6 @@ def feed_late_versions(spark: SparkSession, folder: str) -> DataFrame:
     feed = _feed(spark, folder)
     recs = ops.post_records(ops.validate(feed)).select(*ops.KEY, F.col("batch_seq").alias("seq"), "pos",
                                                          "last_modified_date")
-    from syncbridge.operators.sequences import chunk_width
     scanned = prior_max(stored.unionByName(recs), ops.KEY, "seq", "last_modified_date", "_m",
                         chunk_width(feed, "batch_seq"))
     late = scanned.where((F.col("seq") != F.lit(ops.STORED_SEQ)) & (F.col("last_modified_date") < F.col("_m")))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from syncbridge.plans import claims, failures, mirror, quality
+from syncbridge.plans import claims, delivery, failures, mirror, quality
 from tests.compare import assert_same, data_dir, duck, duck_rows, spark_rows
 
 CASES = [
@@ -39,6 +39,7 @@ CASES = [
     ("failure_duplicate_reports", failures.failure_duplicate_reports, failures.FAILURE_DUPLICATE_REPORTS_SQL),
     ("soft_delete_ids", mirror.soft_delete_ids, mirror.SOFT_DELETE_IDS_SQL),
     ("mirror_soft_delete", mirror.mirror_soft_delete, mirror.MIRROR_SOFT_DELETE_SQL),
+    ("customer_overview", delivery.customer_overview, delivery.CUSTOMER_OVERVIEW_SQL),
     ("feed_duplicate_deliveries", mirror.feed_duplicate_deliveries, mirror.FEED_DUPLICATE_DELIVERIES_SQL),
 ]
 
