@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from syncbridge.functions import jsonx as J
@@ -209,8 +209,13 @@ def mirror_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return replay(spark, folder).changelog()
 
 
-def _canonical(props_text) -> F.Column:
-    return J.comparable_text(J.parse(props_text))
+def _value_key(value: Column) -> Column:
+    """A text that is the same for equal JSON values."""
+    return J.comparable_text(value)
+
+
+def _canonical(props_text) -> Column:
+    return _value_key(J.parse(props_text))
 
 
 def mirror_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,7 +290,7 @@ def mirror_field_changes(spark: SparkSession, folder: str) -> DataFrame:
     acc = r.accepted_records()
     rows = acc.select(*ops.KEY, "seq", "is_first", "stored",
                       F.explode(ops.members(F.col("record"))).alias("key", "_v")) \
-        .withColumn("_vk", J.comparable_text(F.col("_v"))).drop("_v")
+        .withColumn("_vk", _value_key(F.col("_v"))).drop("_v")
     scanned = prior_value(rows, [*ops.KEY, "key"], "seq", "_vk", "_prev", r.width, "_had")
     updates = scanned.where(~F.col("is_first") & ~F.col("stored") & ~F.col("key").isin(*NON_FIELD_MEMBERS))
     changed = updates.where(~F.col("_had") | (F.col("_prev") != F.col("_vk")))
