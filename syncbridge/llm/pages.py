@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import pickle
 import re
-from bisect import bisect_left
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +44,6 @@ CONTENT = ("html", "body", "main", "article", "section", "div")
 # vote, they may be copies of one another, so the block with most of the text is content.
 TEMPLATE_SHARE = 0.9
 MIN_PAGES = 10
-# Pairs of elements that are compared to align two pages; beyond it, long lists pair up like elements in their order.
-MOST_COMPARISONS = 200_000
 # Reference pages are sent to every executor up to this size in all; beyond it the pages are joined by host.
 BROADCAST_BYTES = 64 << 20
 # The parts that tell one layout of a host from another.
@@ -198,86 +196,81 @@ def unpacked(data: bytes) -> Node:
     return done[0]
 
 
-def _in_step(left: list[Node], right: list[Node]) -> list[tuple[Node, Node]]:
-    """Pair each node with the next one of the same shape."""
-    places: dict[int, list[int]] = {}
-    for j, node in enumerate(right):
-        places.setdefault(node.shape, []).append(j)
-    found, at = [], 0
-    for node in left:
-        after = places.get(node.shape, ())
-        if (k := bisect_left(after, at)) < len(after):
-            found.append((node, right[after[k]]))
-            at = after[k] + 1
-    return found
-
-
-def _matching(a: Node, b: Node, pairs: dict, left_over: list[int]):
+def _matching(a: Node, b: Node, known: dict):
     """Find the largest matching of two trees of one tag: yields pairs of children to get their weight, returns its own.
 
-    ``pairs`` gets, by both nodes, which children pair up. Children of equal shape at
-    both ends pair up in every largest matching. The others are all compared with each
-    other, as long as ``left_over`` comparisons last; then like ones pair up in their order.
+    It depends on the shapes of the trees alone, so ``known`` gets by both shapes the
+    weight and the places of the children that pair up. Children of equal shape at
+    both ends pair up in every largest matching. The others are all compared with each other.
     """
-    left, right, chosen = a.children, b.children, []
+    left, right = a.children, b.children
     ends = min(len(left), len(right))
     begin = next((i for i in range(ends) if left[i].shape != right[i].shape), ends)
     end = next((i for i in range(ends - begin) if left[-1 - i].shape != right[-1 - i].shape), ends - begin)
-    chosen = [*zip(left[:begin], right[:begin]), *(zip(left[-end:], right[-end:]) if end else ())]
-    weight = 1 + sum(node.size for node, _ in chosen)
+    chosen = [(i, i) for i in range(begin)] + [(len(left) - 1 - i, len(right) - 1 - i) for i in range(end)]
+    weight = 1 + sum(left[i].size for i, _ in chosen)
     left, right = left[begin:len(left) - end], right[begin:len(right) - end]
-    left_over[0] -= len(left) * len(right)
-    if left_over[0] < 0:
-        more = _in_step(left, right)
-        weight += sum(node.size for node, _ in more)
-        chosen += more
-    elif left and right:
-        best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-        for i, x in enumerate(left):
-            row, above = best[i + 1], best[i]
-            for j, y in enumerate(right):
-                paired = above[j] + (x.size if x.shape == y.shape else (yield x, y) if x.tag == y.tag else 0)
-                row[j + 1] = max(paired, above[j + 1], row[j])
-        weight += best[-1][-1]
+    if left and right:
+        kinds = {node.shape: node for node in right}
+        numbers = {shape: i for i, shape in enumerate(kinds)}
+        columns = np.array([numbers[node.shape] for node in right])
+        weights: dict[int, np.ndarray] = {}
+        above, steps = np.zeros(len(right) + 1, np.int64), []
+        for x in left:
+            if x.shape not in weights:
+                own = []
+                for y in kinds.values():
+                    own.append(x.size if x.shape == y.shape else 0 if x.tag != y.tag else
+                               known[x.shape, y.shape][0] if (x.shape, y.shape) in known else (yield x, y))
+                weights[x.shape] = np.array(own)[columns]
+            row = np.maximum(above, np.concatenate(([0], above[:-1] + weights[x.shape])))
+            row = np.maximum.accumulate(row)
+            # Two bits a pair are enough to find the way back.
+            steps.append((np.packbits(row == above), np.packbits(row[1:] == row[:-1])))
+            above = row
+        weight += int(above[-1])
         i, j = len(left), len(right)
         while i and j:
-            if best[i][j] == best[i - 1][j]:
+            up, back = steps[i - 1]
+            if up[j >> 3] >> (7 - (j & 7)) & 1:
                 i -= 1
-            elif best[i][j] == best[i][j - 1]:
+            elif back[(j - 1) >> 3] >> (7 - ((j - 1) & 7)) & 1:
                 j -= 1
             else:
                 i, j = i - 1, j - 1
-                chosen.append((left[i], right[j]))
-    pairs[a.order, b.order] = chosen
+                chosen.append((begin + i, begin + j))
+    known[a.shape, b.shape] = weight, chosen
     return weight
 
 
 def matched(a: Node, b: Node) -> tuple[int, dict]:
-    """Size of the largest matching of two trees, and which children pair up below each pair of nodes looked at."""
+    """Size of the largest matching of two trees, and by shapes the matching of each pair of trees looked at."""
     if a.tag != b.tag:
         return 0, {}
-    pairs: dict = {}
-    left_over = [MOST_COMPARISONS]
-    open_pairs, weight = [_matching(a, b, pairs, left_over)], None
+    known: dict = {}
+    open_pairs, weight = [_matching(a, b, known)], None
     while open_pairs:  # instead of recursion, since pages can be nested thousands of levels deep
         try:
             x, y = open_pairs[-1].send(weight)
-            open_pairs.append(_matching(x, y, pairs, left_over))
+            open_pairs.append(_matching(x, y, known))
             weight = None
         except StopIteration as done:
             open_pairs.pop()
             weight = done.value
-    return weight, pairs
+    return weight, known
 
 
 def aligned(reference: Node, page: Node) -> list[tuple[Node, Node]]:
     """Pairs of nodes of two pages that take the same place in their template."""
-    _, pairs = matched(reference, page)
+    _, known = matched(reference, page)
     todo, found = [(reference, page)], []
     while todo:
         a, b = todo.pop()
         found.append((a, b))
-        todo += pairs[a.order, b.order] if (a.order, b.order) in pairs else zip(a.children, b.children)
+        if a.shape == b.shape:
+            todo += zip(a.children, b.children)
+        else:
+            todo += [(a.children[i], b.children[j]) for i, j in known[a.shape, b.shape][1]]
     return found
 
 

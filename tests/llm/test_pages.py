@@ -36,6 +36,19 @@ def test_alignment_is_a_largest_matching():
         assert all(x.tag == y.tag for x, y in found)
 
 
+def test_long_lists_have_a_largest_matching():
+    draw = random.Random(2)
+    cells = [[draw.randint(1, 6) for _ in range(600)] for _ in range(2)]
+    a, b = (pages.parse("<table>" + "".join(f"<tr>{'<td>x</td>' * n}</tr>" for n in own) + "</table>") for own in cells)
+    best = [0] * 601
+    for n in cells[0]:
+        row = [0]
+        for j, m in enumerate(cells[1]):
+            row.append(max(row[j], best[j + 1], best[j] + 1 + min(n, m)))
+        best = row
+    assert len(pages.aligned(a, b)) == best[-1] + 2  # with the table and the page
+
+
 def texts(spark, bodies, host="h.example"):
     rows = [(i, f"http://{host}/{i}", body, "clash") for i, body in enumerate(bodies)]
     frame = prepare(spark).createDataFrame(rows, "page_id long, url string, html string, host string")
