@@ -1,25 +1,25 @@
 """Every state a mirror record has had, from one replay of the change feed.
 
 A state holds the whole record, so the members merged so far are carried along
-its changes. A record may have very many changes: they are cut into chunks of
+its changes. A record with very many changes has them cut into chunks of
 requests, and each chunk starts from what the chunks before it left.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncbridge.functions import jsonx as J
 from syncbridge.operators.mirror import KEY, STORED_SEQ, FeedReplay, members
-from syncbridge.operators.sequences import chunked, prior_value
+from syncbridge.operators.sequences import chunk_of, prior_value
 from syncbridge.session import checkpoint_root
 
-# Most requests that one chunk spans, and so most changes of a record that one task holds at once.
+# Most changes of a record that stay together, and most requests that a chunk of a larger record spans.
 CHUNK_REQUESTS = 10_000
 
 HISTORY_COLUMNS = ["entity", "id", "version", "batch_seq", "valid_from", "valid_to", "created_date",
@@ -28,19 +28,38 @@ HISTORY_COLUMNS = ["entity", "id", "version", "batch_seq", "valid_from", "valid_
 CHUNK = [*KEY, "_chunk"]
 
 
-def _merge_members(changes: pa.Table) -> pa.Table:
-    """The properties after each change of one chunk: a later member replaces an earlier one."""
-    carried, given = changes["carried"].to_pylist(), changes["members"].to_pylist()
-    held, texts = {}, [None] * len(given)
-    for i in pc.sort_indices(changes["seq"]).to_pylist():
-        for name, value in [*(carried[i] or ()), *(given[i] or ())]:
-            held[json.dumps(name)] = value
-        texts[i] = "{" + ",".join(f"{name}:{value}" for name, value in held.items()) + "}"
-    return changes.drop_columns(["seq", "carried", "members"]).append_column("properties", pa.array(texts, pa.string()))
+def _merge_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``carried`` and ``members`` by the ``properties`` after each change: a later member replaces an earlier one.
 
-
-def _changes(replay: FeedReplay, width: int) -> DataFrame:
-    """One row per record and request that changed it; ``members`` and ``times`` are NULL for deletes."""
+    Changes come by chunk and in order, so only the members of one record are held.
+    """
+    chunk, held, text, quoted = None, {}, "{}", {}
+    for batch in batches:
+        texts, given = [], [_entries(batch.column(name)) for name in ("carried", "members")]
+        for i, own in enumerate(zip(*(batch.column(name).to_pylist() for name in CHUNK))):
+            if own != chunk:
+                chunk, held, text = own, {}, "{}"
+            for starts, names, values in given:
+                if starts[i] < starts[i + 1]:
+                    for name, value in zip(names[starts[i]:starts[i + 1]], values[starts[i]:starts[i + 1]]):
+                        if name not in quoted:
+                            quoted[name] = json.dumps(name) + ":"
+                        held[name] = quoted[name] + value
+                    text = "{" + ",".join(held.values()) + "}"
+            texts.append(text)
+        yield batch.drop_columns(["seq", "carried", "members"]).append_column("properties", pa.array(texts, pa.string()))
+
+
+def _entries(maps: pa.MapArray) -> tuple[list[int], list[str], list[str]]:
+    """Where the entries of each map start, and the names and values of all; a null has no entries."""
+    return maps.offsets.to_pylist(), *(part.to_numpy(zero_copy_only=False).tolist() for part in (maps.keys, maps.items))
+
+
+def _changes(replay: FeedReplay, most: int) -> DataFrame:
+    """One row per record and request that changed it; ``members`` and ``times`` are NULL for deletes.
+
+    ``_chunk`` is NULL for records with up to ``most`` changes.
+    """
     texts = F.transform_values(members(F.col("record")), lambda _, v: F.coalesce(J.json_text(v), F.lit("null")))
     upserts = replay.accepted_records().select(
         *KEY, "seq", "received_at", "is_deleted", F.struct("created_date", "last_modified_date").alias("times"),
@@ -50,7 +69,11 @@ def _changes(replay: FeedReplay, width: int) -> DataFrame:
             F.max("received_at").alias("received_at"), F.lit(True).alias("is_deleted"))
         upserts = upserts.unionByName(deletes, allowMissingColumns=True)
     checkpoint_root(upserts.sparkSession)
-    return chunked(upserts, KEY, "seq", width).checkpoint(eager=True)
+    changes = upserts.checkpoint(eager=True)
+    # At most one in ``most`` changes has a row here.
+    large = changes.groupBy(*KEY).agg(F.count("*").alias("n")).where(F.col("n") > most).select(*KEY, F.lit(True).alias("large"))
+    return changes.join(F.broadcast(large.checkpoint(eager=True)), KEY, "left") \
+        .withColumn("_chunk", F.when(F.col("large"), chunk_of("seq", min(replay.width, most)))).drop("large")
 
 
 def _carried_members(changes: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -74,26 +97,30 @@ def history(replay: FeedReplay, chunk_requests: int = CHUNK_REQUESTS) -> DataFra
     The first state of a stored record has no ``batch_seq`` and ``valid_from``; the last state
     of every record has no ``valid_to``. A request that changes no value still begins a state.
     """
-    changes = _changes(replay, min(replay.width, chunk_requests))
+    changes = _changes(replay, chunk_requests)
+    cut = changes.where(F.col("_chunk").isNotNull())
     upsert_seq = F.when(F.col("times").isNotNull(), F.col("seq"))
-    chunks = changes.groupBy(*CHUNK).agg(F.count("*").alias("n"), F.min_by("received_at", "seq").alias("begins"),
-                                         F.max_by("times", upsert_seq).alias("times"))
+    chunks = cut.groupBy(*CHUNK).agg(F.count("*").alias("n"), F.min_by("received_at", "seq").alias("begins"),
+                                     F.max_by("times", upsert_seq).alias("times"))
     by_chunk = Window.partitionBy(*KEY).orderBy("_chunk")
     before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunks.select(*CHUNK, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"),
+    offsets = chunks.select(*CHUNK, F.sum("n").over(before).alias("n_before"),
                             F.lead("begins").over(by_chunk).alias("next_begins"),
                             F.last("times", ignorenulls=True).over(before).alias("times_before"))
+    begun = cut.join(offsets.join(_carried_members(cut, chunks), CHUNK, "left"), CHUNK)
+    # Most records are in one chunk and need nothing from others.
+    dealt = begun.unionByName(changes.where(F.col("_chunk").isNull()), allowMissingColumns=True).repartition(*CHUNK)
     in_chunk = Window.partitionBy(*CHUNK).orderBy("seq")
     place = F.row_number().over(in_chunk)
     so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     times = F.coalesce(F.last("times", ignorenulls=True).over(so_far), F.col("times_before"))
-    placed = changes.join(offsets, CHUNK).join(_carried_members(changes, chunks), CHUNK, "left").select(
+    placed = dealt.select(
         *CHUNK, "seq", "members", F.when(place == 1, F.col("carried")).alias("carried"),
-        (F.col("n_before") + place).alias("version"), _from_feed(F.col("seq")).alias("batch_seq"),
+        (F.coalesce("n_before", F.lit(0)) + place).alias("version"), _from_feed(F.col("seq")).alias("batch_seq"),
         _from_feed(F.col("received_at")).alias("valid_from"),
         F.coalesce(F.lead("received_at").over(in_chunk), F.col("next_begins")).alias("valid_to"),
         times.alias("times"), "is_deleted")
-    merged = placed.groupBy(*CHUNK).applyInArrow(
+    merged = placed.sortWithinPartitions(*CHUNK, "seq").mapInArrow(
         _merge_members, "entity string, id string, _chunk long, version long, batch_seq long, valid_from timestamp, "
                         "valid_to timestamp, times struct<created_date: timestamp, last_modified_date: timestamp>, "
                         "is_deleted boolean, properties string")

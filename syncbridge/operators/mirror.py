@@ -183,23 +183,28 @@ class FeedReplay:
             from syncbridge.functions.sync import instant
             batches = batches.where(F.col("received_at") < instant(before))
         self.checked = validate(batches)
-        accepted = accepted_elements(self.checked)
-        self.records = accepted.where(F.col("method") == "POST").drop("method")
-        incoming = self.records.select(
+        elements = accepted_elements(self.checked)
+        self.records = elements.where(F.col("method") == "POST").drop("method")
+        # Most steps don't need the records, which are the bulk of the data.
+        accepted = elements.drop("record").checkpoint(eager=True)
+        upserts = accepted.where(F.col("method") == "POST")
+        incoming = upserts.select(
             "entity", "id", F.col("batch_seq").alias("seq"), "pos", "created_date", "last_modified_date",
-            "is_deleted", "record", F.lit(False).alias("stored"), "received_at")
+            "is_deleted", F.lit(False).alias("stored"), "received_at")
         # Stored records that no request names keep their row as it is, unparsed.
-        named = (accepted if include_deletes else self.records).select(*KEY).distinct()
+        named = (accepted if include_deletes else upserts).select(*KEY).distinct()
         if callable(mirror):
             mirror = mirror(named)
         self.unnamed = mirror.join(named, KEY, "left_anti").select(*MIRROR_COLUMNS)
-        versions = stored_versions(mirror.join(named, KEY, "left_semi")).unionByName(incoming)
+        stored = stored_versions(mirror.join(named, KEY, "left_semi"))
+        versions = stored.drop("record").unionByName(incoming)
         width = chunk_width(accepted, "batch_seq", chunks) if chunks else chunk_width(accepted, "batch_seq")
         self.width = width
         # Acceptance is decided on narrow rows; the records (the bulk of the
         # data) join back once, for the accepted versions only.
-        self._with_records = versions.select(*KEY, "seq", "record")
-        events = versions.drop("record").withColumn("is_delete", F.lit(False))
+        self._with_records = stored.select(*KEY, "seq", "record").unionByName(
+            self.records.select(*KEY, F.col("batch_seq").alias("seq"), "record"))
+        events = versions.withColumn("is_delete", F.lit(False))
         self._named_deletes = None
         if include_deletes:
             self._named_deletes = accepted.where(F.col("method") == "DELETE")

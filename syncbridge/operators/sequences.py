@@ -27,14 +27,15 @@ def chunk_width(df: DataFrame, seq_col: str, chunks: int = DEFAULT_CHUNKS) -> in
     return max(1, (int(row["hi"]) - int(row["lo"])) // chunks + 1)
 
 
-def _chunk(seq_col: str, width: int) -> Column:
+def chunk_of(seq_col: str, width: int) -> Column:
+    """The chunk of a sequence number."""
     return F.floor(F.col(seq_col) / F.lit(width)).cast("long")
 
 
 def chunked(df: DataFrame, keys: list[str], seq_col: str, width: int) -> DataFrame:
     """Deal rows out by key and chunk. Input dealt out by key alone would satisfy the windows
     below as well, and leave a hot key in one task."""
-    return df.withColumn("_chunk", _chunk(seq_col, width)).repartition(*keys, "_chunk")
+    return df.withColumn("_chunk", chunk_of(seq_col, width)).repartition(*keys, "_chunk")
 
 
 def prior_max(df: DataFrame, keys: list[str], seq_col: str, value_col: str, out_col: str,

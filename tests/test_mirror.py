@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from syncbridge.operators import mirror as ops
-from syncbridge.operators.history import history
+from syncbridge.operators.history import _changes, history
 from syncbridge.plans import mirror
 from tests.compare import assert_same, canon, data_dir
 from tests.feed_fold import check, fold
@@ -254,6 +254,13 @@ def test_numbers_compare_by_value(spark):
     assert key["1e-13"] != key["0"] and key['{"q":1e0}'] == key['{"q":1}'] and key['"1"'] != key["1"]
 
 
+def test_only_large_histories_are_cut(spark):
+    times = [f"2024-01-0{day}T00:00:00Z" for day in range(1, 7)]
+    feed = _feed(spark, [(1000 * n, "account", "POST", [rec("large", time)] + [rec("small", time)] * (n < 2)) for n, time in enumerate(times)])
+    changes = _changes(ops.FeedReplay(_stored(spark, []), feed), 4).groupBy("id").agg(F.count_distinct("_chunk").alias("n"))
+    assert {row.id: row.n for row in changes.collect()} == {"large": 6, "small": 0}
+
+
 def test_total_amount_rounds_each_amount(spark, scratch):
     time = "2024-01-01T00:00:00Z"
     deals = [rec(str(n), time, AccountId="A", Amount=amount) for n, amount in enumerate([1.005, "2.5", "none", None, True])]
