@@ -40,11 +40,6 @@ KEY = ["entity", "id"]
 MIRROR_COLUMNS = ["entity", "id", "created_date", "last_modified_date", "properties", "is_deleted"]
 
 
-def _bad_time(element: Column, name: str) -> Column:
-    member = J.field(element, name)
-    return J.present(member) & J.instant_text(member).isNull()
-
-
 def _flag(member: Column) -> Column:
     k = J.kind(member)
     return (F.when(k == "boolean", F.variant_get(member, "$", "boolean"))
@@ -52,9 +47,21 @@ def _flag(member: Column) -> Column:
                   F.variant_get(member, "$", "string") == "true"))
 
 
-def _bad_flag(element: Column) -> Column:
-    member = J.field(element, "IsDeleted")
-    return J.present(member) & _flag(member).isNull()
+# The members of a record that become columns of the mirror.
+_ENVELOPE_MEMBERS = "struct<Id:variant,CreatedDate:variant,LastModifiedDate:variant,IsDeleted:variant>"
+
+
+def _typed_envelope(given: Column) -> Column:
+    """The envelope of one record, and which of its members were given; NULL if ``given`` is."""
+    return F.when(given.isNotNull(), F.struct(
+        J.text(given["Id"]).alias("id"), J.instant_text(given["CreatedDate"]).alias("created_date"),
+        J.instant_text(given["LastModifiedDate"]).alias("last_modified_date"), _flag(given["IsDeleted"]).alias("is_deleted"),
+        J.present(given["CreatedDate"]).alias("has_created"), J.present(given["LastModifiedDate"]).alias("has_modified"),
+        J.present(given["IsDeleted"]).alias("has_flag")))
+
+
+def _bad_time(e: Column) -> Column:
+    return (e["has_created"] & e["created_date"].isNull()) | (e["has_modified"] & e["last_modified_date"].isNull())
 
 
 def _record_id(element: Column) -> Column:
@@ -62,8 +69,8 @@ def _record_id(element: Column) -> Column:
 
 
 def validate(batches: DataFrame) -> DataFrame:
-    """Add ``reason`` (first refusal that applies, NULL when accepted), ``accepted``
-    and ``_elements`` (the parsed array).
+    """Add ``reason`` (first refusal that applies, NULL when accepted), ``accepted``,
+    ``_elements`` (the parsed array) and ``_envelopes`` (of the records of a POST, in the same order).
 
     Reasons: ``unknown_entity`` (entity or method unknown), ``not_json``,
     ``not_array``, ``bad_element``, and for POST ``missing_id``,
@@ -77,19 +84,21 @@ def validate(batches: DataFrame) -> DataFrame:
     method = F.col("method")
     is_post = method == "POST"
     known = F.coalesce(F.col("entity").isin(*MIRROR_ENTITIES) & method.isin("POST", "DELETE"), F.lit(False))
-    with_ids = parsed.withColumn("_ids", F.when(is_post, F.transform(arr, _record_id)))
-    ids = F.col("_ids")
+    # An element that is no object has no envelope.
+    given = F.when(is_post, F.try_variant_get(F.col("_v"), "$", f"array<{_ENVELOPE_MEMBERS}>"))
+    with_envelopes = parsed.withColumn("_envelopes", F.coalesce(F.transform(given, _typed_envelope), F.array()))
+    envelopes = F.col("_envelopes")
+    ids = envelopes["id"]
     reason = (F.when(~known, F.lit("unknown_entity"))
               .when(F.col("_v").isNull(), F.lit("not_json"))
               .when(arr.isNull(), F.lit("not_array"))
               .when(~is_post & F.exists(arr, lambda e: J.kind(e) != "string"), F.lit("bad_element"))
-              .when(is_post & F.exists(arr, lambda e: J.kind(e) != "object"), F.lit("bad_element"))
+              .when(is_post & F.exists(envelopes, lambda e: e.isNull()), F.lit("bad_element"))
               .when(is_post & F.exists(ids, lambda i: i.isNull() | (i == "")), F.lit("missing_id"))
               .when(is_post & (F.size(F.array_distinct(ids)) < F.size(ids)), F.lit("duplicate_id"))
-              .when(is_post & F.exists(arr, lambda e: _bad_time(e, "CreatedDate")
-                                       | _bad_time(e, "LastModifiedDate")), F.lit("bad_time"))
-              .when(is_post & F.exists(arr, _bad_flag), F.lit("bad_flag")))
-    out = with_ids.withColumn("reason", reason).drop("_v", "_ids")
+              .when(is_post & F.exists(envelopes, _bad_time), F.lit("bad_time"))
+              .when(is_post & F.exists(envelopes, lambda e: e["has_flag"] & e["is_deleted"].isNull()), F.lit("bad_flag")))
+    out = with_envelopes.withColumn("reason", reason).drop("_v")
     return out.withColumn("accepted", F.col("reason").isNull())
 
 
@@ -130,27 +139,28 @@ def delete_ids(checked: DataFrame) -> DataFrame:
                            F.variant_get("_d", "$", "string").alias("id"))
 
 
-def accepted_elements(checked: DataFrame) -> DataFrame:
-    """Every element of every accepted request, parsed once and checkpointed.
+def checked_elements(batches: DataFrame) -> DataFrame:
+    """Every element of every accepted request, and one row for each other request, from one pass over the feed.
 
     POST elements carry the envelope and the record; DELETE elements carry the
-    id only. The replay reads this table several times (versions, deletes,
-    sequence range), so it is materialised in the session's checkpoint folder
-    instead of re-parsing the feed for each use.
+    id only. A refused request has no ``pos``, and ``refused`` holds it as received, with the reason.
+    The replay reads this table several times (versions, deletes, sequence range, refused
+    requests), so it is materialised in the session's checkpoint folder
+    instead of checking the bodies again for each use.
     """
     from syncbridge.session import checkpoint_root
-    exploded = checked.select("batch_seq", "entity", "method", "received_at",
-                              F.posexplode(F.when(F.col("accepted"), F.col("_elements"))).alias("pos", "_e"))
+    exploded = validate(batches).select(
+        "batch_seq", "entity", "method", "received_at",
+        F.when(~F.col("accepted"), F.struct(*batches.columns, "reason")).alias("refused"),
+        F.posexplode_outer(F.when(F.col("accepted"), F.arrays_zip("_elements", "_envelopes"))).alias("pos", "_e"))
     is_post = F.col("method") == "POST"
-    env = envelope(F.col("_e"))
+    element, lifted = F.col("_e._elements"), F.col("_e._envelopes")
     rows = exploded.select(
         "batch_seq", F.col("pos").cast("int").alias("pos"), "entity", "method", "received_at",
-        F.when(is_post, env[0]).otherwise(F.variant_get("_e", "$", "string")).alias("id"),
-        *[F.when(is_post, c) for c in env[1:]],
-        F.when(is_post, F.col("_e")).alias("record"))
-    rows = rows.toDF("batch_seq", "pos", "entity", "method", "received_at", "id", "created_date",
-                     "last_modified_date", "is_deleted", "record")
-    checkpoint_root(checked.sparkSession)
+        F.when(is_post, lifted["id"]).otherwise(F.variant_get(element, "$", "string")).alias("id"),
+        *[lifted[name].alias(name) for name in ("created_date", "last_modified_date", "is_deleted")],
+        F.when(is_post, element).alias("record"), "refused")
+    checkpoint_root(batches.sparkSession)
     return rows.checkpoint(eager=True)
 
 
@@ -182,8 +192,10 @@ class FeedReplay:
         if before is not None:
             from syncbridge.functions.sync import instant
             batches = batches.where(F.col("received_at") < instant(before))
-        self.checked = validate(batches)
-        elements = accepted_elements(self.checked)
+        checked = checked_elements(batches)
+        # Refused requests as received, with the reason.
+        self.refused = checked.where(F.col("refused").isNotNull()).select("refused.*")
+        elements = checked.where(F.col("pos").isNotNull()).drop("refused")
         self.records = elements.where(F.col("method") == "POST").drop("method")
         # Most steps don't need the records, which are the bulk of the data.
         accepted = elements.drop("record").checkpoint(eager=True)

@@ -106,7 +106,7 @@ def run_mirror_replay(spark: SparkSession, folder: str, out_folder: str, include
     """Write the replayed mirror and quarantine refused requests with their reason."""
     r = replay(spark, folder, include_deletes)
     write_snapshot(r.final(), f"{out_folder}/{MIRROR_RECORDS_TABLE}", partition_by=["entity"])
-    write_snapshot(r.checked.where(~F.col("accepted")).drop("_elements", "accepted"), f"{out_folder}/quarantine")
+    write_snapshot(r.refused, f"{out_folder}/quarantine")
 
 
 def mirror_quarantine(spark: SparkSession, folder: str) -> DataFrame:

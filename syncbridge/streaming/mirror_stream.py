@@ -31,8 +31,7 @@ def start_mirror_stream(spark: SparkSession, feed_path: str, schema, initial_mir
         table.merge(epoch)
         replay = mirror_ops.FeedReplay(lambda named: table.named(named, epoch), batch, include_deletes=True)
         table.replace(replay.final(), epoch)
-        refused = replay.checked.where(~F.col("accepted")).drop("_elements", "accepted")
-        snapshots.write_epoch(refused, f"{state_root}/quarantine", epoch)
+        snapshots.write_epoch(replay.refused, f"{state_root}/quarantine", epoch)
 
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

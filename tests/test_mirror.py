@@ -344,6 +344,22 @@ def test_refused_requests(spark):
                        6: "bad_time", 7: "bad_flag", 8: "bad_element", 9: None}
 
 
+def test_bodies_are_checked_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(body):
+        read.add(1)
+        return body
+
+    feed = _feed(spark, [(1, "account", "POST", [rec("A", "2024-01-01T00:00:00Z")]), (2, "account", "DELETE", ["A"]),
+                         (3, "account", "POST", '{"Id": "C"}')])
+    replay = ops.FeedReplay(_stored(spark, []), feed.withColumn("body", counted("body")))
+    assert [(r.id, r.is_deleted) for r in replay.final().collect()] == [("A", True)]
+    assert [(r.batch_seq, r.body, r.reason) for r in replay.refused.collect()] == [(3, '{"Id": "C"}', "not_array")]
+    assert read.value == 3
+
+
 def test_soft_delete_then_equal_time_upsert_revives(spark):
     t1 = "2024-01-01T00:00:00Z"
     base = [("A", "account", None, dt.datetime(2024, 1, 1), json.dumps({"Id": "A"}), False)]
