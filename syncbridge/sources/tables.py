@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, TimestampType
 
 from syncbridge.operators.ordering import rank
-from syncbridge.session import prepare
+from syncbridge.session import checkpoint_root, prepare
 from syncbridge.spec import LINEITEMS_TABLE, BufferSpec
 
 
@@ -94,13 +94,25 @@ def json_array(batch: DataFrame, order_col: str = "pos") -> DataFrame:
                                 F.lit("]")).alias("json"))
 
 
+def lines_in_order(lines: DataFrame) -> DataFrame:
+    """The ``value`` of each row in one partition, by ``_pos``, which must be 1..n.
+
+    Many tasks sort the rows. The one that reads the result passes them on one by one and holds none of them.
+    """
+    checkpoint_root(lines.sparkSession)
+    placed = lines.repartitionByRange("_pos").sortWithinPartitions("_pos").checkpoint(eager=True)
+    # The ranges are read one after another; a line out of its place ends the job.
+    in_place = F.col("_pos") == F.monotonically_increasing_id() + 1
+    return placed.coalesce(1).select(
+        F.when(in_place, F.col("value")).otherwise(F.raise_error(F.lit("a line is out of place"))).alias("value"))
+
+
 def write_json_batch(batch: DataFrame, path: str, order_col: str = "pos") -> None:
     """Deliver a claimed batch as one JSON array file, rows in ``order_col`` order.
 
     ``order_col`` must hold the dense positions 1..n. Each row becomes one JSON
-    object (see :func:`row_json`); an empty batch yields ``[]``. The rows are
-    sorted, with spilling, in the one task that writes the file, so the array is
-    never held in memory as a whole.
+    object (see :func:`row_json`); an empty batch yields ``[]``. The array is never held
+    in memory as a whole (see :func:`lines_in_order`).
     """
     payload = [c for c in batch.columns if c != order_col]
     n = batch.count()
@@ -114,7 +126,7 @@ def write_json_batch(batch: DataFrame, path: str, order_col: str = "pos") -> Non
         F.concat(F.when(pos == 1, F.lit("[")).otherwise(F.lit("")),
                  row_json(batch, payload),
                  F.when(pos == n, F.lit("]")).otherwise(F.lit(","))).alias("value"))
-    lines.repartition(1).sortWithinPartitions("_pos").select("value").write.mode("errorifexists").text(path)
+    lines_in_order(lines).write.mode("errorifexists").text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from syncbridge.plans import claims, failures
-from syncbridge.sources.tables import json_array, read_table, row_json, write_json_batch
+from syncbridge.sources.tables import json_array, lines_in_order, read_table, row_json, write_json_batch
 from tests.compare import assert_same, canon, data_dir
 
 
@@ -39,6 +39,16 @@ def test_empty_batch_is_an_empty_array(spark, scratch):
     assert json_array(empty).collect()[0].json == "[]"
 
 
+def test_lines_of_a_file_are_sorted_before_its_task(spark, capsys):
+    lines = spark.range(5000).select((5000 - F.col("id")).alias("_pos"), (5000 - F.col("id")).cast("string").alias("value"))
+    ordered = lines_in_order(lines.repartition(7))
+    assert [r.value for r in ordered.collect()] == [str(n) for n in range(1, 5001)]
+    assert ordered.select(F.spark_partition_id()).distinct().count() == 1
+    ordered.explain()
+    plan = capsys.readouterr().out
+    assert "Coalesce" in plan and "Sort" not in plan and "Exchange" not in plan
+
+
 def test_json_array_keeps_nulls_and_order(spark):
     batch = claims.claim_customers(spark, data_dir("sf0.001"), limit=20)
     text = json_array(batch).collect()[0].json
