@@ -55,12 +55,20 @@ def _entries(maps: pa.MapArray) -> tuple[list[int], list[str], list[str]]:
     return maps.offsets.to_pylist(), *(part.to_numpy(zero_copy_only=False).tolist() for part in (maps.keys, maps.items))
 
 
-def _changes(replay: FeedReplay, most: int) -> DataFrame:
+def _given(record: Column, only: list[str] | None) -> Column:
+    """The members of a record, or those of ``only`` that it has."""
+    if only is None:
+        return members(record)
+    named = F.array(*[F.struct(F.lit(name).alias("name"), J.field(record, name).alias("value")) for name in only])
+    return F.map_from_entries(F.filter(named, lambda member: member["value"].isNotNull()))
+
+
+def _changes(replay: FeedReplay, most: int, only: list[str] | None = None) -> DataFrame:
     """One row per record and request that changed it; ``members`` and ``times`` are NULL for deletes.
 
     ``_chunk`` is NULL for records with up to ``most`` changes.
     """
-    texts = F.transform_values(members(F.col("record")), lambda _, v: F.coalesce(J.json_text(v), F.lit("null")))
+    texts = F.transform_values(_given(F.col("record"), only), lambda _, v: F.coalesce(J.json_text(v), F.lit("null")))
     upserts = replay.accepted_records().select(
         *KEY, "seq", "received_at", "is_deleted", F.struct("created_date", "last_modified_date").alias("times"),
         texts.alias("members"))
@@ -91,13 +99,14 @@ def _from_feed(value: Column) -> Column:
     return F.when(F.col("seq") != F.lit(STORED_SEQ), value)
 
 
-def history(replay: FeedReplay, chunk_requests: int = CHUNK_REQUESTS) -> DataFrame:
+def history(replay: FeedReplay, chunk_requests: int = CHUNK_REQUESTS, only: list[str] | None = None) -> DataFrame:
     """One row per state of every record, numbered in order, with the time it was valid.
 
     The first state of a stored record has no ``batch_seq`` and ``valid_from``; the last state
     of every record has no ``valid_to``. A request that changes no value still begins a state.
+    Who needs few members names them in ``only``; the ``properties`` of records in the feed then hold no others.
     """
-    changes = _changes(replay, chunk_requests)
+    changes = _changes(replay, chunk_requests, only)
     cut = changes.where(F.col("_chunk").isNotNull())
     upsert_seq = F.when(F.col("times").isNotNull(), F.col("seq"))
     chunks = cut.groupBy(*CHUNK).agg(F.count("*").alias("n"), F.min_by("received_at", "seq").alias("begins"),

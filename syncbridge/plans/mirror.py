@@ -143,7 +143,7 @@ def mirror_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
 def opportunity_stage_flow(spark: SparkSession, folder: str) -> DataFrame:
     """How opportunities move between sales stages, after how many days, and how many stand in each now."""
     own = F.col("entity") == "opportunity"
-    states = history(ops.FeedReplay(_mirror(spark, folder).where(own), _feed(spark, folder).where(own)))
+    states = history(ops.FeedReplay(_mirror(spark, folder).where(own), _feed(spark, folder).where(own)), only=["StageName"])
     return member_flow(states, "StageName").withColumnsRenamed({"from_value": "from_stage", "to_value": "to_stage"})
 
 

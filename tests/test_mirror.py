@@ -261,6 +261,14 @@ def test_only_large_histories_are_cut(spark):
     assert {row.id: row.n for row in changes.collect()} == {"large": 6, "small": 0}
 
 
+def test_history_of_named_members_holds_no_others(spark):
+    feed = _feed(spark, [(1, "opportunity", "POST", [rec("A", "2024-01-01T00:00:00Z", StageName="Won", Amount=5)]),
+                         (2, "opportunity", "POST", [rec("A", "2024-01-02T00:00:00Z", Amount=6)]),
+                         (3, "opportunity", "POST", [rec("A", "2024-01-03T00:00:00Z", StageName=None)])])
+    states = history(ops.FeedReplay(_stored(spark, []), feed), only=["StageName"]).orderBy("version").collect()
+    assert [json.loads(state.properties) for state in states] == [{"StageName": "Won"}, {"StageName": "Won"}, {"StageName": None}]
+
+
 def test_total_amount_rounds_each_amount(spark, scratch):
     time = "2024-01-01T00:00:00Z"
     deals = [rec(str(n), time, AccountId="A", Amount=amount) for n, amount in enumerate([1.005, "2.5", "none", None, True])]
